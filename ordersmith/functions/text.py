@@ -1,9 +1,8 @@
-"""Text column expressions. All run inside the JVM as built-in functions."""
+"""Text column expressions. All but the accent fold run inside the JVM as
+built-in functions."""
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,17 +34,25 @@ def is_ten_digits(c: Column | str) -> Column:
     return F.coalesce(col.rlike(r"(?U)^\d{10}$"), F.lit(False))
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-
-
-@F.pandas_udf("string")
-def fold_case_accents(texts: pd.Series) -> pd.Series:
+def fold_case_accents(c: Column | str) -> Column:
     """Compatibility decomposition, combining marks removed, lower case.
 
     Spark has no Unicode normalization function, so this is a vectorized
-    Python helper; callers apply it to distinct values only."""
-    return texts.map(_fold)
+    Python helper; callers apply it to distinct values only. The helper is
+    built locally so that it ships to executors by value and needs no
+    installed package there.
+    """
+
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(text):
+            if text is None:
+                return None
+            decomposed = unicodedata.normalize("NFKD", text)
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+
+        return texts.map(one)
+
+    col = F.col(c) if isinstance(c, str) else c
+    return F.pandas_udf(fold, "string")(col)
