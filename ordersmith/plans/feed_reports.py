@@ -23,6 +23,7 @@ from ordersmith.operators.order_lines import (
     rejected_order_lines,
     typed_order_lines,
 )
+from ordersmith.sources import feed_files
 from ordersmith.sources.tables import StoredTables, read_table
 
 KPI_NAMES = ("repeat_customers", "monthly_trends", "regional_revenue", "top_customers")
@@ -265,3 +266,21 @@ def feed_validation_findings(feeds: FeedDataset) -> DataFrame:
 
 def feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_validation_findings(FeedDataset.read(spark, base_dir))
+
+
+def customer_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw customer records of every landed customer CSV file."""
+    files = read_table(spark, base_dir, "feed_files").where(F.col("feed") == "customers")
+    return feed_files.parse_customer_csv(files.select("file_name", "body"))
+
+
+def order_xml_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw order-line records of every well-formed landed order XML file."""
+    files = read_table(spark, base_dir, "feed_files").where(F.col("feed") == "orders")
+    return feed_files.parse_order_xml(files.select("file_name", "body")).lines
+
+
+def malformed_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of the landed order files that are not well-formed XML."""
+    files = read_table(spark, base_dir, "feed_files").where(F.col("feed") == "orders")
+    return feed_files.parse_order_xml(files.select("file_name", "body")).malformed
