@@ -78,7 +78,7 @@ def upsert_customers(stored: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER,
     accepted_parts = []
     rounds = 0
     while True:
-        if checkpoint_rounds:
+        if checkpoint_rounds and rounds > 0:
             candidates = cut_lineage(candidates)
         if candidates.isEmpty():
             break
@@ -87,8 +87,6 @@ def upsert_customers(stored: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER,
         first_by_phone = candidates.groupBy("mobile_number").agg(F.min("seq").alias("seq"))
         accepted = (candidates.join(first_by_id, ["customer_id", "seq"], "left_semi")
                     .join(first_by_phone, ["mobile_number", "seq"], "left_semi"))
-        if checkpoint_rounds:
-            accepted = cut_lineage(accepted)
         accepted_parts.append(accepted)
         candidates = (candidates.join(accepted.select("customer_id"), "customer_id", "left_anti")
                       .join(accepted.select("mobile_number"), "mobile_number", "left_anti"))
