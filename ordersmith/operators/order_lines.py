@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.config import BUSINESS_ZONE, ORDER_TAGS
+from ordersmith.session import spread_over_cores
 from ordersmith.functions import (
     parse_amount,
     parse_count,
@@ -33,7 +34,9 @@ def annotate_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
     """Every input line with its stripped and typed fields, the raw text of
     the three typed fields, and ``failed_fields``: the failing tag names in
     tag order, comma-separated, '' for a valid line. Columns other than the
-    six tags pass through."""
+    six tags pass through. The regular-expression typing is the costly part
+    of the feed jobs, so a small input is first spread over all cores."""
+    lines = spread_over_cores(lines)
     others = [c for c in lines.columns if c not in ORDER_TAGS]
     s = {tag: strip_unicode(tag) for tag in ORDER_TAGS}
     typed = {
