@@ -63,11 +63,21 @@ def annotate_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
     )
 
 
+def _keep_if(df: DataFrame, condition: F.Column, columns) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, as a generator of zero or one
+    row per input row. Unlike a filter, the optimizer does not move it below
+    the spreading shuffle, so the parsing it depends on runs once, on every
+    core, instead of in the scan task."""
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    empty = F.filter(one, lambda r: F.lit(False))
+    return df.select(F.explode(F.when(condition, one).otherwise(empty)).alias("r")).select("r.*")
+
+
 def typed_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated: bool = False) -> DataFrame:
     """Lines whose six fields all parse, typed; duplicates kept."""
     df = lines if annotated else annotate_order_lines(lines, zone)
     keep = [c for c in TYPED_COLUMNS if c in df.columns]
-    return df.where(F.col("failed_fields") == "").select(*keep)
+    return _keep_if(df, F.col("failed_fields") == "", keep)
 
 
 def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated: bool = False) -> DataFrame:
@@ -75,7 +85,7 @@ def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated:
     failing field, with the untrimmed text of the three typed fields."""
     df = lines if annotated else annotate_order_lines(lines, zone)
     keep = [c for c in REJECT_COLUMNS if c in df.columns]
-    return df.where(F.col("failed_fields") != "").select(*keep)
+    return _keep_if(df, F.col("failed_fields") != "", keep)
 
 
 def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False,
