@@ -28,9 +28,9 @@ MINIMA = BANDS * ROWS
 WORDS = -(-MINIMA // 64)
 # Two kept bits of unequal minima agree with probability 1/4.
 CHANCE = 0.25
-# How far the estimate may fall below the wanted similarity: five standard
+# How far the estimate may fall below the wanted similarity: four standard
 # deviations of an estimate from 160 minima.
-SLACK = 0.2
+SLACK = 0.15
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
@@ -100,7 +100,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Within a band, only the best connected members are compared with all
     others. One such hub joins most groups at once; what is still apart in a
-    band then meets the next hubs, 32 times as many in each round, until
+    band then meets the next hubs, eight times as many in each round, until
     no two groups share a band in which they were not compared. So large
     groups cost about one comparison for each member, and no link is lost.
     """
@@ -129,22 +129,24 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     crowded = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "band"), "bands")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    open_members = members.select("band", "node").join(weights, "node")
+    open_members = members.select("band", "node").join(weights, "node").withColumn("component", F.col("node"))
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
         .where("text is not null").join(weights.select("node"), "node", "left_semi"),
         "candidate_texts")
+    planes = stored(sets.select("node", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
 
     best_first = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
+    likely = estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= percent / 100 - SLACK
     links, hubs_at_once = None, 1
     while True:
         hubs = open_members.withColumn("place", F.row_number().over(best_first)).where(
             F.col("place") <= hubs_at_once).drop("place")
-        pairs = open_members.alias("m").join(hubs.alias("h"), "band").where("m.node <> h.node")
-        if links is not None:
-            pairs = pairs.where("m.component <> h.component")
+        pairs = open_members.join(planes, "node").alias("m").join(
+            hubs.join(planes, "node").alias("h"),
+            (F.col("m.band") == F.col("h.band")) & (F.col("m.component") != F.col("h.component")) & likely)
         pairs = pairs.select(F.least("m.node", "h.node").alias("a"), F.greatest("m.node", "h.node").alias("b")).distinct()
-        found = stored(_similar(pairs, sets, texts, width, percent), "links")
+        found = stored(_similar(pairs, texts, width, percent), "links")
         if links is None:
             links = found
             groups = connected_components(links)
@@ -159,19 +161,13 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         open_members = stored(rest.join(apart, "band", "left_semi"), "bands")
         if open_members.isEmpty():
             return groups
-        hubs_at_once *= 32
+        hubs_at_once *= 8
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough, by estimate and then exactly."""
-    planes = sets.select("node", "planes")
-    likely = (
-        pairs.join(planes.select(F.col("node").alias("a"), F.col("planes").alias("a_planes")), "a")
-        .join(planes.select(F.col("node").alias("b"), F.col("planes").alias("b_planes")), "b")
-        .where(estimated_similarity(F.col("a_planes"), F.col("b_planes")) >= percent / 100 - SLACK)
-        .select("a", "b").distinct())
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     return (
-        likely.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
+        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
         .join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
         .select("a", "b", "a_text", "b_text")
         .mapInArrow(lambda batches: _confirmed(batches, width, percent), "a long, b long"))
