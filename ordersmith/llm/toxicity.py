@@ -25,7 +25,9 @@ from ordersmith.llm.storage import stored
 # Labelled rows that serve as examples, taken by the hash of their id.
 EXAMPLES = 20_000
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
+# Examples that the votes are calibrated on.
+CALIBRATED = 500
 # A term marks toxic examples if it is in at least so many of them and so many
 # standard deviations above chance; the strongest are used.
 LEAST_EXAMPLES, LEAST_DEVIATIONS, TERMS = 4, 6.0, 5_000
@@ -72,7 +74,11 @@ class NearestExamples:
         for word, n in _counts(text).items():
             marking = self.by_word.get(word)
             if marking is None:
+                # The word itself, its most general beginning and its most
+                # special one say enough.
                 marking = [term for term in word_terms(word) if term in self.idf]
+                beginnings = [term for term in marking if term != word]
+                marking = [term for term in marking if term == word or term in (beginnings[0], beginnings[-1])]
                 if len(self.by_word) > 200_000:
                     self.by_word.clear()
                 self.by_word[word] = marking
@@ -98,9 +104,9 @@ class NearestExamples:
             self.postings[term] = (places, weights, blocks, np.maximum.reduceat(weights, starts),
                                    dict(zip(blocks.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(places)]))))
         if known:
-            votes = np.array([self.vote(self.nearest(vector, NEIGHBOURS + 1), without=place)
-                              for place, (_, _, vector) in enumerate(known)])
-            self._calibrate(votes)
+            chosen = np.unique(np.linspace(0, len(known) - 1, min(len(known), CALIBRATED)).astype(int))
+            votes = np.array([self.vote(self.nearest(known[place][2], NEIGHBOURS + 1), without=place) for place in chosen])
+            self._calibrate(votes, self.labels[chosen])
 
     def nearest(self, vector: dict[str, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` nearest examples as (similarity, place), ties to the
@@ -130,14 +136,14 @@ class NearestExamples:
         labels = self.labels[[place for _, place in found if place != without]]
         return float((weights * labels).sum() / weights.sum()) if len(weights) else self.empty_score
 
-    def _calibrate(self, votes: np.ndarray) -> None:
+    def _calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Fit the probability of the label to the votes (a logistic curve)."""
         x = np.column_stack([votes, np.ones(len(votes))])
         w = np.array([4.0, -2.0])
         for _ in range(30):
             p = 1 / (1 + np.exp(-x @ w))
             slope = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.05
-            w -= np.linalg.solve(slope, x.T @ (p - self.labels) + 0.05 * (w - [4.0, -2.0]))
+            w -= np.linalg.solve(slope, x.T @ (p - labels) + 0.05 * (w - [4.0, -2.0]))
         self.slope, self.offset = w.tolist()
 
     def score(self, found: list[tuple[float, int]]) -> float:
@@ -189,10 +195,17 @@ def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        # Many texts hold the same one or two marking terms.
+        known: dict[tuple, list[tuple[float, int]]] = {(): []}
         for batch in batches:
             score, evidence = [], []
             for text in batch.column(1):
-                found = model.nearest(vector, NEIGHBOURS) if (vector := model.vector(text.as_py())) else []
+                vector = model.vector(text.as_py())
+                found = known.get(key := tuple(vector.items()))
+                if found is None:
+                    found = known[key] = model.nearest(vector, NEIGHBOURS)
+                    if len(known) > 20_000:
+                        known = {(): []}
                 score.append(model.score(found))
                 evidence.append([{"doc_id": model.ids[place], "similarity": similarity, "toxic": int(model.labels[place])}
                                  for similarity, place in found])
