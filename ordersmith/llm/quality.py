@@ -55,6 +55,9 @@ def metadata_view(lang: str | None, source: str | None, n_chars: int | None) ->
     return view
 
 
+CONTENT_SIZE, METADATA_SIZE = len(content_view(None)), len(metadata_view(None, None, None))
+
+
 @dataclass
 class Logistic:
     """A logistic model of standardized features."""
@@ -132,9 +135,9 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled:
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Feature rows of a batch whose columns are text, lang, source and n_chars."""
     text, lang, source, n_chars = batch.columns[-4:]
-    content = np.array([content_view(t.as_py()) for t in text]).reshape(batch.num_rows, -1)
+    content = np.array([content_view(t.as_py()) for t in text]).reshape(-1, CONTENT_SIZE)
     metadata = np.array([metadata_view(*row) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist(), strict=True)])
-    return content, metadata.reshape(batch.num_rows, -1)
+    return content, metadata.reshape(-1, METADATA_SIZE)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def _stacked(rows) -> tuple[np.ndarray, np.ndarray]:
-    return (np.array(rows.content.tolist()).reshape(len(rows), -1), np.array(rows.metadata.tolist()).reshape(len(rows), -1))
+    return (np.array(rows.content.tolist()).reshape(-1, CONTENT_SIZE),
+            np.array(rows.metadata.tolist()).reshape(-1, METADATA_SIZE))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -30,8 +30,9 @@ _TOKEN = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{20,}(?![\w+/=-])")
 # Labelled samples: documents that are looked through for them, values of
 # each label that are used, and random strings that are drawn besides.
 SAMPLE_DOCUMENTS, SAMPLES, DRAWN = 2_000, 20_000, 2_000
-# Mean log-likelihood ratio for each character from which a token counts as random.
-LEAST_RATIO = 0.7
+# Mean log-likelihood ratio for each character from which a token counts as
+# random: from here on it is likelier a random string than an identifier.
+LEAST_RATIO = 0.0
 _SIGNS = string.ascii_letters + string.digits + "+/_=-"
 _CODES = np.full(128, len(_SIGNS), np.uint8)
 _CODES[[ord(c) for c in _SIGNS]] = range(len(_SIGNS))
