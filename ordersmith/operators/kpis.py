@@ -12,15 +12,21 @@ customers into a join of one row per phone, and the map-side partial
 aggregation absorbs hot phones (a reseller account with a large share of
 all orders) before any shuffle.
 
+Orders must be unique by order_id, as the stored and the normalized ones are:
+each row counts as one order, so no count needs the single ids.
+
 Money is summed exactly as decimal and converted to double at the end.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.config import CUSTOMER_FIELDS, LOOKBACK_DAYS, STORED_AS_OF, TOP_N
+from ordersmith.config import BUSINESS_ZONE, CUSTOMER_FIELDS, LOOKBACK_DAYS, TOP_N
 from ordersmith.functions import month_of
 
 DOUBLE = "double"
@@ -28,8 +34,7 @@ DOUBLE = "double"
 
 def _phone_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("mobile_number").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_orders"),
         F.sum("total_amount").alias("amount"),
         F.max("total_amount").alias("max_amount"),
         F.min("order_date_time").alias("first_time"),
@@ -85,7 +90,7 @@ def monthly_trends(orders: DataFrame, items: DataFrame, revenue_grain: str = "li
     o = _order_item_counts(orders, items)
     w = F.greatest(F.col("n"), F.lit(1)) if revenue_grain == "line" else F.lit(1)
     agg = o.groupBy(month_of("order_date_time").alias("month")).agg(
-        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.sum("n").alias("total_items"),
         F.sum(F.col("total_amount") * w).alias("revenue"),
         F.sum(w).alias("weight"),
@@ -110,7 +115,7 @@ def regional_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
         _phone_totals(orders), "mobile_number")
     per_region = j.groupBy("region").agg(
         F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("n_rows").alias("joined_rows"),
+        F.sum("n_orders").alias("joined_rows"),
         F.sum("amount").alias("revenue"),
         F.max("max_amount").alias("max_amount"),
     )
@@ -129,12 +134,14 @@ def regional_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), F.asc("region"))
 
 
-def cutoff_of(as_of: str = STORED_AS_OF, days: int = LOOKBACK_DAYS):
-    """``as_of`` minus ``days``, not truncated, as a timestamp_ntz literal."""
-    return F.timestamp_add("DAY", F.lit(-int(days)), F.lit(as_of).cast("timestamp_ntz"))
+def cutoff_of(as_of: str | None = None, days: int = LOOKBACK_DAYS):
+    """``as_of`` (by default the present time in the business zone) minus
+    ``days``, not truncated, as a timestamp_ntz literal."""
+    instant = as_of or datetime.now(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None).isoformat(" ", "seconds")
+    return F.timestamp_add("DAY", F.lit(-int(days)), F.lit(instant).cast("timestamp_ntz"))
 
 
-def top_customers(customers: DataFrame, orders: DataFrame, as_of: str = STORED_AS_OF,
+def top_customers(customers: DataFrame, orders: DataFrame, as_of: str | None = None,
                   days: int = LOOKBACK_DAYS, top_n: int = TOP_N) -> DataFrame:
     """The ``top_n`` customers by spend on orders at or after ``as_of``
     minus ``days`` (no upper bound), ties by the customer columns ascending.
@@ -174,7 +181,7 @@ def month_over_month_trends(orders: DataFrame) -> DataFrame:
     the relative change; null where the previous month had no orders."""
     monthly = orders.groupBy(month_of("order_date_time").alias("month")).agg(
         F.sum("total_amount").alias("revenue"),
-        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
     )
     following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
     prev = monthly.select(following.alias("month"), F.col("revenue").alias("prev"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.config import BUSINESS_ZONE, ORDER_TAGS
-from ordersmith.session import spread_over_cores
 from ordersmith.functions import (
     parse_amount,
     parse_count,
@@ -34,9 +33,7 @@ def annotate_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
     """Every input line with its stripped and typed fields, the raw text of
     the three typed fields, and ``failed_fields``: the failing tag names in
     tag order, comma-separated, '' for a valid line. Columns other than the
-    six tags pass through. The regular-expression typing is the costly part
-    of the feed jobs, so a small input is first spread over all cores."""
-    lines = spread_over_cores(lines)
+    six tags pass through, so filters on them reach the scan."""
     others = [c for c in lines.columns if c not in ORDER_TAGS]
     s = {tag: strip_unicode(tag) for tag in ORDER_TAGS}
     typed = {
@@ -63,21 +60,11 @@ def annotate_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
     )
 
 
-def _keep_if(df: DataFrame, condition: F.Column, columns) -> DataFrame:
-    """Rows of ``df`` meeting ``condition``, as a generator of zero or one
-    row per input row. Unlike a filter, the optimizer does not move it below
-    the spreading shuffle, so the parsing it depends on runs once, on every
-    core, instead of in the scan task."""
-    one = F.array(F.struct(*[F.col(c) for c in columns]))
-    empty = F.filter(one, lambda r: F.lit(False))
-    return df.select(F.explode(F.when(condition, one).otherwise(empty)).alias("r")).select("r.*")
-
-
 def typed_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated: bool = False) -> DataFrame:
     """Lines whose six fields all parse, typed; duplicates kept."""
     df = lines if annotated else annotate_order_lines(lines, zone)
     keep = [c for c in TYPED_COLUMNS if c in df.columns]
-    return _keep_if(df, F.col("failed_fields") == "", keep)
+    return df.where(F.col("failed_fields") == "").select(*keep)
 
 
 def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated: bool = False) -> DataFrame:
@@ -85,7 +72,7 @@ def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated:
     failing field, with the untrimmed text of the three typed fields."""
     df = lines if annotated else annotate_order_lines(lines, zone)
     keep = [c for c in REJECT_COLUMNS if c in df.columns]
-    return _keep_if(df, F.col("failed_fields") != "", keep)
+    return df.where(F.col("failed_fields") != "").select(*keep)
 
 
 def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False,

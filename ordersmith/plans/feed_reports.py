@@ -281,6 +281,8 @@ def order_xml_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def malformed_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Names of the landed order files that are not well-formed XML."""
-    files = read_table(spark, base_dir, "feed_files").where(F.col("feed") == "orders")
-    return feed_files.parse_order_xml(files.select("file_name", "body")).malformed
+    """Every landed order file that is not well-formed XML, and its day."""
+    columns = ("file_name", "load_date", "body")
+    files = [read_table(spark, base_dir, name).where(F.col("feed") == "orders").select(*columns)
+             for name in ("feed_files", "landed_files")]
+    return feed_files.parse_order_xml(files[0].unionByName(files[1])).malformed

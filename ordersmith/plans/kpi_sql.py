@@ -15,7 +15,7 @@ from ordersmith.config import LOOKBACK_DAYS, STORED_AS_OF, TOP_N
 
 REPEAT_CUSTOMERS = """
 WITH per_phone AS (
-  SELECT mobile_number, COUNT(DISTINCT order_id) AS n_orders, SUM(total_amount) AS amount
+  SELECT mobile_number, COUNT(*) AS n_orders, SUM(total_amount) AS amount
   FROM {orders} GROUP BY mobile_number
 ), groups AS (
   SELECT customer_id, customer_name, mobile_number, region, COUNT(*) AS k
@@ -38,7 +38,7 @@ WITH n AS (
   FROM {orders} o LEFT JOIN n ON o.order_id = n.order_id
 )
 SELECT date_format(order_date_time, 'yyyy-MM') AS month,
-       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count,
+       CAST(COUNT(*) AS BIGINT) AS order_count,
        CAST(SUM(n) AS BIGINT) AS total_items,
        CAST(SUM(total_amount * w) AS DOUBLE) AS total_revenue,
        CAST(SUM(total_amount * w) AS DOUBLE) / SUM(w) AS avg_order_value,
@@ -50,11 +50,11 @@ ORDER BY month DESC
 
 REGIONAL_REVENUE = """
 WITH per_phone AS (
-  SELECT mobile_number, COUNT(DISTINCT order_id) AS n_orders, COUNT(*) AS n_rows,
+  SELECT mobile_number, COUNT(*) AS n_orders,
          SUM(total_amount) AS amount, MAX(total_amount) AS max_amount
   FROM {orders} GROUP BY mobile_number
 ), j AS (
-  SELECT c.customer_id, c.region, c.mobile_number, p.n_orders, p.n_rows, p.amount, p.max_amount
+  SELECT c.customer_id, c.region, c.mobile_number, p.n_orders, p.amount, p.max_amount
   FROM {customers} c JOIN per_phone p ON c.mobile_number = p.mobile_number
 ), region_orders AS (
   SELECT region, SUM(n_orders) AS order_count
@@ -64,7 +64,7 @@ SELECT j.region,
        CAST(COUNT(DISTINCT j.customer_id) AS BIGINT) AS customer_count,
        CAST(MAX(r.order_count) AS BIGINT) AS order_count,
        CAST(SUM(j.amount) AS DOUBLE) AS total_revenue,
-       CAST(SUM(j.amount) AS DOUBLE) / SUM(j.n_rows) AS avg_order_value,
+       CAST(SUM(j.amount) AS DOUBLE) / SUM(j.n_orders) AS avg_order_value,
        CAST(MAX(j.max_amount) AS DOUBLE) AS max_order_value
 FROM j JOIN region_orders r ON j.region = r.region
 GROUP BY j.region
@@ -73,7 +73,7 @@ ORDER BY total_revenue DESC, region
 
 TOP_CUSTOMERS = """
 WITH per_phone AS (
-  SELECT mobile_number, COUNT(DISTINCT order_id) AS n_orders, SUM(total_amount) AS amount,
+  SELECT mobile_number, COUNT(*) AS n_orders, SUM(total_amount) AS amount,
          MAX(order_date_time) AS last_time, MIN(order_date_time) AS first_time
   FROM {orders}
   WHERE order_date_time >= CAST(:as_of AS TIMESTAMP_NTZ) - make_dt_interval(:days)

@@ -27,6 +27,7 @@ from ordersmith.plans.feed_reports import (
 from ordersmith.plans.kpi_sql import sql_kpis
 from ordersmith.plans.stored_reports import table_row_counts
 from ordersmith.session import new_run_dir
+from ordersmith.sources import feed_files
 from ordersmith.sources.tables import StoredTables, read_table
 
 RELATIVE_TOLERANCE = 1e-9
@@ -136,6 +137,38 @@ def in_memory_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
         feeds.unpersist()
 
 
+def report_from_files(files: DataFrame, out_dir: str, as_of: str | None = None) -> DataFrame:
+    """From landed files (file_name, feed, load_date, body) to the four KPIs.
+
+    Publishes the KPIs, and beside them the rejected order lines, the
+    malformed files and the validators' findings. Returns kpi, rows and amount
+    (spend or revenue over the result's rows). The parsed files are written
+    once and read back, so no file is parsed again for each result.
+    """
+    spark = files.sparkSession
+    parsed = feed_files.parse_order_xml(files.where(F.col("feed") == "orders"))
+    records = feed_files.parse_customer_csv(files.where(F.col("feed") == "customers"))
+    tables = {"customer_records": records, "order_records": parsed.lines}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    feeds = FeedDataset(*[spark.read.parquet(f"{out_dir}/{name}") for name in tables])
+    results = kpi_results(feeds.customers, feeds.orders, feeds.items, as_of)
+    publish({**results, "rejected_lines": feeds.rejected_lines, "malformed_files": parsed.malformed,
+             "findings": feed_validation_findings(feeds)}, out_dir)
+    amounts = []
+    for name, df in results.items():
+        amount = "total_spent" if "total_spent" in df.columns else "total_revenue"
+        amounts.append(spark.read.parquet(f"{out_dir}/{name}").agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount"))
+            .select(F.lit(name).alias("kpi"), "rows", "amount"))
+    return reduce(DataFrame.unionByName, amounts)
+
+
+def file_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = FEED_AS_OF) -> DataFrame:
+    """The four KPIs straight from the landed files of a folder."""
+    return report_from_files(read_table(spark, base_dir, "landed_files"), out_dir or new_run_dir(spark, "file_report"), as_of)
+
+
 def reconcile_paths(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     as_of: str = FEED_AS_OF) -> DataFrame:
     """Row counts of the rebuilt-table path and the feed path per KPI."""

@@ -31,17 +31,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     return df.checkpoint(eager=True)
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
-    partitions than cores (a small input stored as one row group). CPU-heavy
-    parsing then uses every core; large inputs keep their scan partitions
-    and pay no shuffle. Spark sorts before a round-robin repartition, so a
-    retried task sees the same rows."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -1,68 +1,97 @@
-"""Parsing landed feed files with Spark's CSV and XML parsers.
+"""Parsing landed feed files: customer CSV and order XML.
 
 Input is a DataFrame of whole files, ``file_name`` and ``body`` (what
-``spark.read.text(path, wholetext=True)`` gives with the file path, or the
-landed-files table). Files are independent, so each is parsed in whichever
-task holds it, with no shuffle: many files parse in parallel.
+``read_landed_files`` gives, or the landed-files table), and ``load_date``
+where it is known. Files are independent, so each is parsed in whichever task
+holds it, with no shuffle: many files parse in parallel. Python's CSV reader
+and XML parser do the reading, as Spark's own readers neither tell whether a
+whole file is well-formed nor give a record's position in it.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+import xml.etree.ElementTree as ET
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.config import CUSTOMER_FIELDS, ORDER_TAGS
 
-# Widest header a customer file may have; columns past it are ignored.
-MAX_CSV_COLUMNS = 32
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_ORDER_SCHEMA = "order ARRAY<STRUCT<" + ", ".join(f"{t}: ARRAY<STRING>" for t in ORDER_TAGS) + ">>"
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
-                "columnNameOfCorruptRecord": "_malformed"}
-# Nothing but whitespace and comments may follow the root element.
-_CLOSED_ROOT = r"(?s)</orders>\s*(<!--.*?-->\s*)*$"
-
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files under ``path`` as (file_name, body)."""
+    """Whole files under ``path`` as (file_name, body, load_date); the day is
+    that of the file's last change."""
     return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
-
-
-def _csv_fields(line: F.Column) -> F.Column:
-    parsed = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"),
+        F.to_date("_metadata.file_modification_time").alias("load_date"))
+
+
+def customer_records(body: str, file_name: str) -> list[tuple]:
+    """The four customer fields of every record after the header, taken by
+    header name, and the record's position among the non-empty ones."""
+    csv.field_size_limit(sys.maxsize)
+    records = [record for record in csv.reader(io.StringIO(body, newline="")) if record]
+    if not records:
+        return []
+    missing = [name for name in CUSTOMER_FIELDS if name not in records[0]]
+    if missing:
+        raise ValueError(f"customer file lacks column {missing[0]}: {file_name}")
+    places = [records[0].index(name) for name in CUSTOMER_FIELDS]
+    return [(*((record[p] if p < len(record) else None) or None for p in places), number)
+            for number, record in enumerate(records[1:], 2)]
+
+
+def order_elements(body: str) -> list[tuple] | None:
+    """The six tag texts of every ``<order>`` below the root ``<orders>``, and
+    its position; None if the text is not one well-formed XML document."""
+    try:
+        # The text is decoded already, whatever encoding it declares.
+        root = ET.fromstring(body.encode("utf-8"), parser=ET.XMLParser(encoding="utf-8"))
+    except (ET.ParseError, UnicodeEncodeError):
+        return None
+    found = []
+    for number, order in enumerate(root.findall("order") if root.tag == "orders" else (), 1):
+        tags = [order.find(tag) for tag in ORDER_TAGS]
+        found.append((*(None if tag is None else "".join(tag.itertext()) for tag in tags), number))
+    return found
+
+
+def _parsed(files: DataFrame, parse: Callable[[str, str], list[tuple]], fields: tuple[str, ...]) -> DataFrame:
+    """A row for each record that ``parse`` finds in a file."""
+    dated = "load_date" in files.columns
+    schema = pa.schema([*((name, pa.string()) for name in (*fields, "file_name")), ("line_no", pa.int32()),
+                        *([("load_date", pa.date32())] if dated else [])])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                found = [(*record[:-1], file["file_name"], record[-1], *([file["load_date"]] if dated else []))
+                         for record in parse(file["body"], file["file_name"])]
+                columns = zip(*found, strict=True) if found else [[]] * len(schema)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    ddl = ", ".join(f"{name} string" for name in (*fields, "file_name")) + ", line_no int" + ", load_date date" * dated
+    return files.select("file_name", "body", *["load_date"] * dated).mapInArrow(rows, ddl)
 
 
 def parse_customer_csv(files: DataFrame) -> DataFrame:
     """One raw customer record per data record of every file.
 
     The first non-empty record is the header; the four customer fields are
-    bound by header name, whatever the column order, and other columns are
-    ignored. Fields keep their exact text; an empty field is null. line_no
-    is the record's position among the file's non-empty records, the header
-    being 1. A file without one of the four columns fails the job.
+    bound by header name, whatever the order and number of columns, and other
+    columns are ignored. Fields keep their exact text, line feeds inside quotes
+    included; an empty field is null. line_no is the record's position among
+    the file's non-empty records, the header being 1. A file without one of
+    the four columns fails the job; an empty file gives no rows.
     """
-    records = files.select(
-        "file_name",
-        F.filter(F.split(F.col("body"), r"\r?\n"), lambda x: x != "").alias("records"))
-    with_header = records.select(
-        "file_name",
-        _csv_fields(F.element_at("records", 1)).alias("header"),
-        F.posexplode("records").alias("pos", "record"),
-    ).where(F.col("pos") > 0)
-    fields = _csv_fields(F.col("record"))
-    out = []
-    for name in CUSTOMER_FIELDS:
-        idx = F.array_position(F.col("header"), name).cast("int")
-        missing = F.raise_error(F.concat(F.lit(f"customer file lacks column {name}: "), F.col("file_name")))
-        out.append(F.when(idx > 0, F.element_at(fields, F.greatest(idx, F.lit(1))))
-                   .otherwise(missing.cast("string")).alias(name))
-    return with_header.select(*out, "file_name", (F.col("pos") + 1).cast("int").alias("line_no"))
+    return _parsed(files, customer_records, CUSTOMER_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -77,20 +106,14 @@ def parse_order_xml(files: DataFrame) -> ParsedOrderFiles:
     """One raw record per ``<order>`` child of each file's root, with the
     text of its six tags as written (first value of a repeated tag, null for
     a missing one, '' for an empty one) and its position among the root's
-    ``<order>`` children. A file that is not well-formed XML gives no rows
-    and is listed as malformed."""
-    parsed = files.select(
-        "file_name",
-        F.from_xml(F.col("body"), _ORDER_SCHEMA + ", _malformed STRING", _XML_OPTIONS).alias("x"),
-        F.col("body").rlike(_CLOSED_ROOT).alias("closed"),
-    )
-    bad = F.col("x._malformed").isNotNull() | ~F.col("closed")
-    malformed = parsed.where(bad).select("file_name")
-    elements = parsed.where(~bad).select(
-        "file_name", F.posexplode_outer("x.order").alias("pos", "o")).where(F.col("o").isNotNull())
-    lines = elements.select(
-        *[F.element_at(F.col(f"o.{t}"), 1).alias(t) for t in ORDER_TAGS],
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-    )
-    return ParsedOrderFiles(lines, malformed)
+    ``<order>`` children. A file that is not exactly one well-formed XML
+    document gives no rows and is listed as malformed."""
+
+    @F.pandas_udf("boolean")
+    def well_formed(bodies):
+        return bodies.map(lambda body: order_elements(body) is not None)
+
+    named = ["file_name", *(["load_date"] if "load_date" in files.columns else [])]
+    return ParsedOrderFiles(
+        _parsed(files, lambda body, _: order_elements(body) or [], ORDER_TAGS),
+        files.where(~well_formed("body")).select(*named).distinct())

@@ -48,3 +48,22 @@ def test_xml_elements_and_malformed_files(spark):
         ("O2", None, None, None, None, None, "g.xml", 2),
     ]
     assert [r.file_name for r in parsed.malformed.collect()] == ["cut.xml"]
+
+
+def test_csv_of_any_width_with_quoted_line_feeds(spark):
+    wide = ",".join(f"extra{i}" for i in range(40))
+    body = (f"{wide},customer_id,customer_name,mobile_number,region\n"
+            + ",".join("x" * 40) + ',C5,"Two\nlines",5,East')
+    rows = parse_customer_csv(spark.createDataFrame([("w.csv", body)], "file_name string, body string")).collect()
+    assert [tuple(r) for r in rows] == [("C5", "Two\nlines", "5", "East", "w.csv", 2)]
+
+
+def test_xml_is_read_whole_or_listed(spark):
+    order = "<order><order_id>O</order_id></order>"
+    good = {"space": f"<orders>{order}</orders >", "closed": "<orders/>", "after": f"<orders>{order}</orders><?done?>",
+            "cdata": "<orders><order><order_id><![CDATA[O]]></order_id></order></orders>"}
+    bad = {"two roots": "<orders/><orders/>", "ampersand": "<orders>&</orders>", "crossed": "<orders><a><b></a></b></orders>",
+           "text after": "<orders/>x", "empty": ""}
+    parsed = parse_order_xml(spark.createDataFrame(list({**good, **bad}.items()), "file_name string, body string"))
+    assert {r.file_name for r in parsed.malformed.collect()} == set(bad)
+    assert {(r.file_name, r.order_id) for r in parsed.lines.collect()} == {("space", "O"), ("after", "O"), ("cdata", "O")}
