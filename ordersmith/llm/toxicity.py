@@ -30,7 +30,7 @@ BLOCK = 128
 CALIBRATED = 500
 # A term marks toxic examples if it is in at least so many of them and so many
 # standard deviations above chance; the strongest are used.
-LEAST_EXAMPLES, LEAST_DEVIATIONS, TERMS = 4, 6.0, 5_000
+LEAST_EXAMPLES, LEAST_DEVIATIONS, TERMS = 8, 9.0, 5_000
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(5, 9)
 
