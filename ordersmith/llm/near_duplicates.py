@@ -10,6 +10,7 @@ chance; what remains is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +25,18 @@ from ordersmith.llm.storage import stored
 # With 32 bands of 5 minima, texts of similarity 0.8 meet in a band with
 # probability 1 - (1 - 0.8**5)**32 = 0.999997.
 BANDS, ROWS = 32, 5
-MINIMA = BANDS * ROWS
-WORDS = -(-MINIMA // 64)
+# Minima in a signature; the bands take the first of them.
+MINIMA = 512
+WORDS = MINIMA // 64
 # Two kept bits of unequal minima agree with probability 1/4.
 CHANCE = 0.25
-# How far the estimate may fall below the wanted similarity: four standard
-# deviations of an estimate from 160 minima.
-SLACK = 0.15
+# How many standard deviations an estimate may fall below the wanted
+# similarity: fewer than one pair in 30,000 falls further.
+DEVIATIONS = 4
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
-    full = np.zeros(WORDS * 64, np.uint8)
-    full[:MINIMA] = bits
-    return np.packbits(full).view(np.int64)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             minima = orders.minima(shingles)
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             bands.append(np.array([xxhash.xxh3_64_intdigest(row.tobytes(), seed=band)
-                                   for band, row in enumerate(minima.reshape(BANDS, ROWS))], np.uint64).view(np.int64))
+                                   for band, row in enumerate(minima[: BANDS * ROWS].reshape(BANDS, ROWS))], np.uint64).view(np.int64))
             planes.append(np.concatenate([_packed(minima >> np.uint32(8) & one), _packed(minima >> np.uint32(9) & one)]))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -69,6 +69,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - unequal / MINIMA - CHANCE) / (1 - CHANCE)
 
 
+def least_estimate(similarity: float) -> float:
+    """The estimate below which two texts can be taken to be less similar."""
+    agreeing = CHANCE + (1 - CHANCE) * similarity
+    return similarity - DEVIATIONS * sqrt(agreeing * (1 - agreeing) / MINIMA) / (1 - CHANCE)
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough. Rows come sorted by the first
     text's id, whose set is kept while it repeats."""
@@ -111,7 +117,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "signatures")
     sets = stored(
         signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-            F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("planes").alias("planes")),
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"),
+            F.first("bands").alias("bands"), F.first("planes").alias("planes")),
         "shingle_sets")
 
     groups = _groups(docs, sets, width, percent)
@@ -134,10 +141,13 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
         .where("text is not null").join(weights.select("node"), "node", "left_semi"),
         "candidate_texts")
-    planes = stored(sets.select("node", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
+    planes = stored(sets.select("node", "size", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
 
     best_first = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
-    likely = estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= percent / 100 - SLACK
+    # Sets of too unequal sizes can't be similar enough.
+    likely = (
+        (100 * F.least("m.size", "h.size") >= percent * F.greatest("m.size", "h.size"))
+        & (estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= least_estimate(percent / 100)))
     links, hubs_at_once = None, 1
     while True:
         hubs = open_members.withColumn("place", F.row_number().over(best_first)).where(

@@ -42,7 +42,7 @@ class Permutations:
         self.factors = random.integers(0, 2**31, count, np.uint32) * np.uint32(2) + np.uint32(1)
         self.offsets = random.integers(0, 2**32, count, np.uint32)
 
-    def minima(self, hashes: np.ndarray, block: int = 4096) -> np.ndarray:
+    def minima(self, hashes: np.ndarray, block: int = 512) -> np.ndarray:
         """The smallest value of a non-empty set under each order, found in
         blocks, so that very long texts need no more memory."""
         least = np.full(len(self.factors), 2**32 - 1, np.uint32)
