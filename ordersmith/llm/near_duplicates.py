@@ -132,29 +132,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The (node, component) of every node that is linked with another."""
-    members = sets.select("node", F.explode("bands").alias("band"))
+    members = sets.select("node", F.posexplode("bands").alias("place", "band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "band"), "bands")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    open_members = members.select("band", "node").join(weights, "node").withColumn("component", F.col("node"))
+    open_members = members.select("band", "place", "node").join(weights, "node").withColumn("component", F.col("node"))
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
         .where("text is not null").join(weights.select("node"), "node", "left_semi"),
         "candidate_texts")
-    planes = stored(sets.select("node", "size", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
+    planes = stored(sets.select("node", "size", "bands", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
 
     best_first = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
     # Sets of too unequal sizes can't be similar enough.
     likely = (
         (100 * F.least("m.size", "h.size") >= percent * F.greatest("m.size", "h.size"))
         & (estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= least_estimate(percent / 100)))
+    # Of the bands that two texts share, only the first compares them: there
+    # they stay open until they are compared or in one group.
+    earlier = lambda side: F.slice(F.col(f"{side}.bands"), F.lit(1), F.col("m.place"))
+    first_shared = ~F.arrays_overlap(earlier("m"), earlier("h"))
     links, hubs_at_once = None, 1
     while True:
-        hubs = open_members.withColumn("place", F.row_number().over(best_first)).where(
-            F.col("place") <= hubs_at_once).drop("place")
+        hubs = open_members.withColumn("rank", F.row_number().over(best_first)).where(
+            F.col("rank") <= hubs_at_once).drop("rank")
         pairs = open_members.join(planes, "node").alias("m").join(
             hubs.join(planes, "node").alias("h"),
-            (F.col("m.band") == F.col("h.band")) & (F.col("m.component") != F.col("h.component")) & likely)
+            (F.col("m.band") == F.col("h.band")) & (F.col("m.component") != F.col("h.component")) & likely & first_shared)
         pairs = pairs.select(F.least("m.node", "h.node").alias("a"), F.greatest("m.node", "h.node").alias("b")).distinct()
         found = stored(_similar(pairs, texts, width, percent), "links")
         if links is None:
@@ -163,7 +167,7 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         elif not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(links)
-        rest = open_members.select("band", "node", "weight").join(
+        rest = open_members.select("band", "place", "node", "weight").join(
             hubs.select("band", "node"), ["band", "node"], "left_anti")
         rest = rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
