@@ -77,7 +77,7 @@ def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated:
 
 def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False,
                            zone: str = BUSINESS_ZONE) -> int:
-    """Write the rejected lines to ``path`` (overwriting) and return their
+    """Write the rejected lines to ``path``, a new folder, and return their
     number. In strict mode, raise instead when any line is rejected, before
     anything is written."""
     rejects = rejected_order_lines(lines, zone)
@@ -87,7 +87,7 @@ def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False,
             r = first[0]
             raise RejectedLinesError(
                 f"order line {r.file_name}:{r.line_no} failed on {r.failed_fields}")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.parquet(path)
     return lines.sparkSession.read.parquet(path).count()
 
 

@@ -28,7 +28,8 @@ from ordersmith.operators.merge import (
     upsert_customers,
     upsert_orders,
 )
-from ordersmith.operators.order_lines import annotate_order_lines
+from ordersmith.operators.order_lines import annotate_order_lines, quarantine_order_lines
+from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
 
@@ -150,13 +151,22 @@ def first_load_date(spark: SparkSession, base_dir: str):
     return dates.agg(F.min("load_date")).first()[0]
 
 
-def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str | None = None) -> DataFrame:
-    """Load one day's feed rows into the stored snapshot, write the merged
-    tables and return the day's log row. Defaults to the earliest day."""
+def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str | None = None,
+               strict: bool = False) -> DataFrame:
+    """Load one day's feed rows into the stored snapshot and return the day's
+    log row. Defaults to the earliest day.
+
+    Writes the rejected order lines (``quarantine``), what validation found
+    in the day's customers and orders (``findings``), the merged ``tables``
+    and the ``load_log`` under ``out_dir``, which must hold no earlier load.
+    In strict mode a rejected line raises before anything is written."""
     day = load_date if load_date is not None else first_load_date(spark, base_dir)
     day_col = F.lit(day).cast("date")
     feed = read_table(spark, base_dir, "customer_feed").where(F.col("load_date") == day_col)
     lines = read_table(spark, base_dir, "order_lines").where(F.col("load_date") == day_col)
+    run_dir = out_dir or new_run_dir(spark, "daily_load")
+    quarantine_order_lines(lines, f"{run_dir}/quarantine", strict)
+    feed_validation_findings(FeedDataset(feed, lines)).write.parquet(f"{run_dir}/findings")
     result = apply_loads(StoredTables.read(spark, base_dir), feed, lines)
-    written = write_load(result, out_dir or new_run_dir(spark, "daily_load"))
+    written = write_load(result, run_dir)
     return written.log.select(*LOG_COLUMNS)

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordersmith.operators.merge import replace_order_items, upsert_customers, upsert_orders
+from ordersmith.operators.order_lines import RejectedLinesError, annotate_order_lines
 from ordersmith.plans import loads
 from ordersmith.sources.tables import StoredTables, read_table
 
@@ -103,3 +105,17 @@ def test_daily_load_is_repeatable(spark, data_dir, scratch):
     for x, y in ((a.customers, b.customers), (a.orders, b.orders), (a.items, b.items)):
         assert x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
     assert read_table(spark, base, "stored_orders").count() <= a.orders.count()
+
+
+def test_daily_load_quarantines_and_validates(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "odd")
+    rejects = annotate_order_lines(read_table(spark, base, "order_lines")).where("failed_fields <> ''")
+    day = rejects.agg(F.min("load_date")).first()[0]
+    log = loads.daily_load(spark, base, day, out_dir=f"{scratch}/odd-day").first()
+    kept = spark.read.parquet(f"{scratch}/odd-day/quarantine")
+    assert kept.count() == log.rejected_lines == rejects.where(F.col("load_date") == F.lit(day)).count() > 0
+    findings = {(r.table_name, r.rule): r.violations for r in spark.read.parquet(f"{scratch}/odd-day/findings").collect()}
+    assert findings["order_lines", "rejected_line"] == log.rejected_lines
+    with pytest.raises(RejectedLinesError):
+        loads.daily_load(spark, base, day, out_dir=f"{scratch}/strict-day", strict=True)
+    assert not os.path.exists(f"{scratch}/strict-day")
