@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Within a band, only the best connected members are compared with all
     others. One such hub joins most groups at once; what is still apart in a
-    band then meets the next hubs, eight times as many in each round, until
+    band then meets the next hubs, 64 times as many in each round, until
     no two groups share a band in which they were not compared. So large
     groups cost about one comparison for each member, and no link is lost.
     """
@@ -175,7 +175,7 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         open_members = stored(rest.join(apart, "band", "left_semi"), "bands")
         if open_members.isEmpty():
             return groups
-        hubs_at_once *= 8
+        hubs_at_once *= 64
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
