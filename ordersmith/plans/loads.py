@@ -72,10 +72,11 @@ def apply_loads(state: StoredTables, customer_feed: DataFrame, order_lines: Data
             .groupBy("mobile_number")
             .agg(F.max(F.col("since").isNull()).alias("always"), F.min("since").alias("since")))
     headers = order_file_headers(valid, ("load_date",)).select(
-        F.col("fk.load_date").alias("load_date"), F.col("h.mobile_number").alias("mobile_number"))
+        F.col("fk.load_date").alias("load_date"), F.col("h.mobile_number").alias("mobile_number")).distinct()
     unheld = headers.join(held, "mobile_number", "left").where(
         F.col("always").isNull() | (~F.col("always") & (F.col("since") > F.col("load_date"))))
-    refused = unheld.select("load_date").distinct()
+    # Orders, items and the log all need the refused days, a row each.
+    refused = cut_lineage(unheld.select("load_date").distinct())
 
     accepted = valid.join(refused, "load_date", "left_anti")
     orders = upsert_orders(state.orders, accepted, DAY_FILE_ORDER)
