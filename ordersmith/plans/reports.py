@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordersmith.config import FEED_AS_OF, LOOKBACK_DAYS, STORED_AS_OF, TOP_N
 from ordersmith.plans import loads
-from ordersmith.operators import merge, profiles
+from ordersmith.operators import merge, profiles, sales
 from ordersmith.plans.feed_reports import (
     FeedDataset,
     feed_kpis,
@@ -266,3 +266,20 @@ def merged_items(spark: SparkSession, base_dir: str, out_dir: str | None = None)
                                        FeedDataset.read(spark, base_dir).typed_lines)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def buyer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention of buyers over the merged orders."""
+    return sales.buyer_retention(merged_orders(spark, base_dir))
+
+
+def sku_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which products sell in which region, over all merged tables."""
+    return sales.sku_sales_by_region(
+        merged_customers(spark, base_dir), merged_orders(spark, base_dir), merged_items(spark, base_dir))
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How all daily loads change the monthly revenue of the stored orders."""
+    return sales.revenue_restatement(read_table(spark, base_dir, "stored_orders"),
+                                     loads.replay_from_folder(spark, base_dir).tables.orders)
