@@ -32,12 +32,6 @@ def _finding_frame(counts: DataFrame, specs) -> DataFrame:
     return out.where(F.col("violations") > 0)
 
 
-def empty_findings(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [], "table_name string, rule string, column_name string, severity string, violations bigint")
-
-
 def missing_column_findings(df: DataFrame, table: str, required) -> DataFrame | None:
     """One error row naming the absent required columns, or None."""
     missing = [c for c in required if c not in df.columns]

@@ -199,19 +199,20 @@ def dual_path_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def full_refresh(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Rebuild the three tables from empty by loading every feed day in
-    order. The new tables go to a fresh version folder and the ``current``
-    pointer moves only after they are complete, so readers of the old
-    version are never cut off."""
+    order. The new tables go to a fresh version folder, which is added to
+    ``versions`` when they are complete. Nothing is replaced, so readers find
+    whole tables at any time."""
     root = table_root or new_run_dir(spark, "stored_tables")
     version = new_run_dir(spark, "refresh").rsplit("/", 1)[-1]
     rebuilt = loads.replay_from_folder(spark, base_dir, f"{root}/{version}", from_empty=True)
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(f"{root}/current")
+    spark.createDataFrame([(version,)], "version string").withColumn("completed", F.current_timestamp()).write.mode(
+        "append").parquet(f"{root}/versions")
     return table_row_counts(rebuilt.tables)
 
 
 def read_current_tables(spark: SparkSession, table_root: str) -> StoredTables:
-    """The tables of the version the ``current`` pointer names."""
-    version = spark.read.parquet(f"{table_root}/current").first()[0]
+    """The tables of the refresh that was completed last."""
+    version = spark.read.parquet(f"{table_root}/versions").agg(F.max_by("version", "completed")).first()[0]
     return StoredTables.read_published(spark, f"{table_root}/{version}/tables")
 
 
