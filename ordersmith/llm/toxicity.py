@@ -1,19 +1,20 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that mark toxic examples: words, and
-word beginnings, which also catch words that the examples lack. The nearest
-examples by exact cosine vote with weights that fall with distance; the votes
-are calibrated on the examples themselves. An inverted index whose postings
-lie in blocks with their largest weight skips the blocks that cannot hold a
-nearer example.
+Texts are TF-IDF vectors over all their terms: words, and word beginnings,
+which also catch words that the examples lack. Terms that toxic examples hold
+more often than chance weigh more, by the square of the deviation. The nearest
+examples by exact cosine vote with their similarity as weight; the votes are calibrated on the
+examples themselves. In the index, examples that are alike share blocks, and
+blocks that cannot hold a nearer example by their largest weights are skipped.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,113 +29,182 @@ NEIGHBOURS = 15
 BLOCK = 128
 # Examples that the votes are calibrated on.
 CALIBRATED = 500
-# A term marks toxic examples if it is in at least so many of them and so many
-# standard deviations above chance; the strongest are used.
-LEAST_EXAMPLES, LEAST_DEVIATIONS, TERMS = 8, 9.0, 5_000
+# The terms of most examples lie in a dense matrix, all others in posting lists.
+COMMON = 512
+# Kinds of text (languages, mostly) that the blocks are sorted by.
+GROUPS = 8
+# Texts that are searched for at a time.
+TEXTS = 128
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(5, 9)
 
 
-def word_terms(word: str) -> list[str]:
+@lru_cache(100_000)
+def word_terms(word: str) -> tuple[str, ...]:
     """A word, and its beginnings with a mark that tells them from words."""
-    return [word, *(word[:size] + "-" for size in _BEGINNINGS if size <= len(word))]
+    return (word, *(word[:size] + "-" for size in _BEGINNINGS if size <= len(word)))
 
 
 def _counts(text: str | None) -> Counter:
     return Counter(_WORD.findall(text.lower())) if text else Counter()
 
 
-def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, toxic = Counter(), Counter()
+        rows, examples, toxic = Counter(), Counter(), Counter()
         for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            terms = {term for word in _counts(text.as_py()) for term in word_terms(word)}
+            terms = set().union(*map(word_terms, _counts(text.as_py())))
             rows.update(terms)
+            if label is not None:
+                examples.update(terms)
             if label:
                 toxic.update(terms)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(rows), pa.string()), pa.array(list(rows.values()), pa.int64()),
-             pa.array([toxic[term] for term in rows], pa.int64())], ["term", "n", "n_toxic"])
+             pa.array([examples.get(term, 0) for term in rows], pa.int64()), pa.array([toxic.get(term, 0) for term in rows], pa.int64())],
+            ["term", "n", "n_examples", "n_toxic"])
+
+
+class Terms:
+    """Numbered terms; the table to look them up is made where it is needed."""
+
+    def __init__(self, terms: pa.Array):
+        self.terms = terms
+
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {term: number for number, term in enumerate(self.terms.to_pylist())}
+
+
+class Postings(Mapping):
+    """For each term the places of its examples and its weights there, which
+    lie one term after the other in two arrays."""
+
+    def __init__(self, terms: Terms, of: np.ndarray, places: np.ndarray, weights: np.ndarray):
+        order = np.argsort(of, kind="stable").astype(np.int32)
+        self.terms, self.places, self.weights = terms, places[order], weights[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(terms.terms)))])
+
+    def __getitem__(self, term: str) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(*self.starts[self.terms.numbers[term]:][:2])
+        return self.places[own], self.weights[own].astype(float)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.terms.numbers)
+
+    def __len__(self) -> int:
+        return len(self.terms.terms)
+
+    def sums(self, numbers: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """Products with the given terms, summed for each of ``size`` places."""
+        starts, sizes = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.places[at], np.repeat(weights, sizes) * self.weights[at], size)
 
 
 class NearestExamples:
-    """The examples' vectors in a block-max inverted index, and the calibration."""
-
-    def __init__(self, idf: dict[str, float]):
-        self.idf = idf
-        self.by_word: dict[str, list[str]] = {}
-        self.ids: list[int] = []
-        self.labels = np.empty(0)
-        self.postings: dict[str, tuple] = {}
+    """The examples' vectors in a block-max index, and the calibration.
+
+    ``terms`` are those of the examples, the most common first, and ``factors``
+    their weights; ``other_factor`` is the weight of any other term.
+    """
+
+    def __init__(self, terms: pa.Array, factors: np.ndarray, other_factor: float):
+        self.terms = Terms(terms)
+        self.factors = np.append(factors, other_factor)
+        self.ids, self.labels = np.empty(0, int), np.empty(0)
         self.empty_score, self.slope, self.offset = 0.0, 1.0, 0.0
 
     def vector(self, text: str | None) -> dict[str, float]:
-        """Unit TF-IDF vector over the marking terms; empty if it has none."""
-        terms: Counter = Counter()
+        """Unit vector over all terms of the text."""
+        terms: dict[str, int] = {}
         for word, n in _counts(text).items():
-            marking = self.by_word.get(word)
-            if marking is None:
-                # The word itself, its most general beginning and its most
-                # special one say enough.
-                marking = [term for term in word_terms(word) if term in self.idf]
-                beginnings = [term for term in marking if term != word]
-                marking = [term for term in marking if term == word or term in (beginnings[0], beginnings[-1])]
-                if len(self.by_word) > 200_000:
-                    self.by_word.clear()
-                self.by_word[word] = marking
-            for term in marking:
-                terms[term] += n
-        weights = {term: (1 + math.log(n)) * self.idf[term] for term, n in terms.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {term: weights[term] / norm for term in sorted(weights)}
-
-    def fill(self, examples: list[tuple[int, int, dict[str, float]]]) -> None:
-        """Index the examples (id, label, vector) and calibrate their votes."""
-        bare = [label for _, label, vector in examples if not vector]
-        self.empty_score = (sum(bare) + 0.5) / (len(bare) + 2)
-        known = sorted((e for e in examples if e[2]), key=lambda e: e[0])
-        self.ids, self.labels = [e[0] for e in known], np.array([e[1] for e in known], float)
-        lists = defaultdict(list)
-        for place, (_, _, vector) in enumerate(known):
-            for term, weight in vector.items():
-                lists[term].append((place, weight))
-        for term, pairs in lists.items():
-            places, weights = np.array([p for p, _ in pairs]), np.array([w for _, w in pairs])
-            blocks, starts = np.unique(places // BLOCK, return_index=True)
-            self.postings[term] = (places, weights, blocks, np.maximum.reduceat(weights, starts),
-                                   dict(zip(blocks.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(places)]))))
-        if known:
+            for term in word_terms(word):
+                terms[term] = terms.get(term, 0) + n
+        if not terms:
+            return {}
+        numbers = self.terms.numbers
+        weights = (1 + np.log(list(terms.values()))) * self.factors[[numbers.get(term, -1) for term in terms]]
+        return dict(zip(terms, (weights / math.sqrt(weights @ weights)).tolist(), strict=True))
+
+    def fill(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, of: np.ndarray, weights: np.ndarray) -> None:
+        """Index the examples and calibrate their votes. ``of`` and ``weights``
+        hold the term numbers and weights of one example after the other,
+        ``sizes`` of them each."""
+        bare = labels[sizes == 0]
+        self.empty_score = float((bare.sum() + 0.5) / (len(bare) + 2))
+        known = np.flatnonzero(sizes)
+        rows = np.repeat(np.arange(len(known), dtype=np.int32), sizes[known])
+        blocks = len(known) // BLOCK + 1
+        common = np.zeros((blocks * BLOCK, COMMON), np.float32)
+        often = of < COMMON
+        common[rows[often], of[often]] = weights[often]
+        order = np.lexsort((ids[known], _groups(common[:len(known)])))
+        places = np.empty(len(known), np.int32)
+        places[order] = np.arange(len(known))
+        common[:len(known)] = common[order]
+        self.ids, self.labels = ids[known][order], labels[known][order].astype(float)
+        self.common = np.ascontiguousarray(common.reshape(blocks, BLOCK, COMMON).transpose(0, 2, 1))
+        self.largest = self.common.max(axis=2).T
+        self.postings = Postings(self.terms, of, places[rows], weights)
+        if len(known):
             chosen = np.unique(np.linspace(0, len(known) - 1, min(len(known), CALIBRATED)).astype(int))
-            votes = np.array([self.vote(self.nearest(known[place][2], NEIGHBOURS + 1), without=place) for place in chosen])
-            self._calibrate(votes, self.labels[chosen])
+            starts = np.concatenate([[0], np.cumsum(sizes[known])])
+            vectors = [(of[starts[row]:starts[row + 1]], weights[starts[row]:starts[row + 1]]) for row in order[chosen]]
+            votes = [self.vote(*found, without=place) for place, found in zip(chosen, self._search(vectors, NEIGHBOURS + 1), strict=True)]
+            self._calibrate(np.array(votes), self.labels[chosen])
 
     def nearest(self, vector: dict[str, float], k: int) -> list[tuple[float, int]]:
-        """The ``k`` nearest examples as (similarity, place), ties to the
-        smaller id. Blocks come by their upper bound; the search ends when the
-        next bound is below the worst of the ``k``."""
-        lists = [(weight, self.postings[term]) for term, weight in vector.items() if term in self.postings]
-        bounds = np.zeros(len(self.ids) // BLOCK + 1)
-        for weight, (_, _, blocks, largest, _) in lists:
-            bounds[blocks] += weight * largest
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] == 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for weight, (places, weights, _, _, at) in lists:
-                if block in at:
-                    start, end = at[block]
-                    scores[places[start:end] - block * BLOCK] += weight * weights[start:end]
-            hits = np.flatnonzero(scores >= (best[-1][0] if len(best) == k else 1e-12))
-            best += [(round(float(scores[i]), 12), block * BLOCK + int(i)) for i in hits]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-    def vote(self, found: list[tuple[float, int]], without: int = -1) -> float:
-        """Share of toxic examples among those found, weighted by nearness."""
-        weights = np.array([1 / (1.05 - similarity) for similarity, place in found if place != without])
-        labels = self.labels[[place for _, place in found if place != without]]
-        return float((weights * labels).sum() / weights.sum()) if len(weights) else self.empty_score
+        """The ``k`` nearest examples as (similarity, place), ties to the smaller id."""
+        (similarities, places), = self.nearest_to_each([vector], k)
+        return list(zip(similarities.tolist(), places.tolist(), strict=True))
+
+    def nearest_to_each(self, vectors: list[dict[str, float]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Similarities and places of the ``k`` nearest examples of each vector."""
+        numbered = []
+        for vector in vectors:
+            numbers = np.array([self.terms.numbers.get(term, -1) for term in vector], int)
+            numbered.append((numbers[numbers >= 0], np.array(list(vector.values()))[numbers >= 0]))
+        return self._search(numbered, k)
+
+    def _search(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(vectors), TEXTS):
+            yield from self._search_some(vectors[start:start + TEXTS], k)
+
+    def _search_some(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sum the rare terms for all examples. With the largest weights of the
+        common terms, that bounds each block. The blocks with the highest
+        bounds are searched first, then those that can still hold one of the
+        ``k`` nearest."""
+        blocks = len(self.common)
+        common, sums = np.zeros((len(vectors), COMMON)), np.empty((len(vectors), blocks, BLOCK))
+        for row, (numbers, weights) in enumerate(vectors):
+            often = numbers < COMMON
+            common[row, numbers[often]] = weights[often]
+            sums[row] = self.postings.sums(numbers[~often], weights[~often], blocks * BLOCK).reshape(blocks, BLOCK)
+        bounds = sums.max(axis=2) + common @ self.largest
+        scores = np.zeros_like(sums)
+
+        def search(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, block])
+                scores[rows, block] = sums[rows, block] + common[rows] @ self.common[block]
+
+        k, few = min(k, blocks * BLOCK), min(blocks, k // BLOCK + 4)
+        first = bounds >= np.partition(bounds, -few, axis=1)[:, [-few]]
+        search(first)
+        flat = scores.reshape(len(vectors), -1)
+        search(~first & (bounds >= np.partition(flat, -k, axis=1)[:, [-k]] - 1e-9))
+        for row, least in zip(flat, np.partition(flat, -k, axis=1)[:, -k], strict=True):
+            places = np.flatnonzero(row >= max(least - 1e-11, 1e-12))
+            similarities = row[places].round(12)
+            best = np.lexsort((self.ids[places], -similarities))[:k]
+            yield similarities[best], places[best]
+
+    def vote(self, similarities: np.ndarray, places: np.ndarray, without: int = -1) -> float:
+        """Share of toxic examples among those found, weighted by similarity."""
+        weights = similarities * (places != without)
+        return float(weights @ self.labels[places] / weights.sum()) if weights.any() else self.empty_score
 
     def _calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Fit the probability of the label to the votes (a logistic curve)."""
@@ -146,39 +216,72 @@ class NearestExamples:
             w -= np.linalg.solve(slope, x.T @ (p - labels) + 0.05 * (w - [4.0, -2.0]))
         self.slope, self.offset = w.tolist()
 
-    def score(self, found: list[tuple[float, int]]) -> float:
+    def score(self, similarities: np.ndarray, places: np.ndarray) -> float:
         """Calibrated probability that a text with these neighbours is toxic."""
-        return 1 / (1 + math.exp(-self.slope * self.vote(found) - self.offset)) if found else self.empty_score
+        if not len(places):
+            return self.empty_score
+        return 1 / (1 + math.exp(-self.slope * self.vote(similarities, places) - self.offset))
+
+
+def _groups(rows: np.ndarray) -> np.ndarray:
+    """Group rows by direction, around means that start from rows at equal distances."""
+    centres = rows[np.linspace(0, len(rows) - 1, GROUPS).astype(int)] if len(rows) else rows
+    group = np.zeros(len(rows), int)
+    for _ in range(5 if len(rows) else 0):
+        group = (rows @ (centres / (np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12)).T).argmax(axis=1)
+        centres = np.array([rows[group == g].mean(axis=0) if (group == g).any() else centres[g] for g in range(GROUPS)])
+    return group
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
     """Learn from ``labels`` (doc_id, toxic: 0 or 1) and the texts of ``docs``.
 
     Uses EXAMPLES labelled rows at most. Rows without an id, label or text are
-    no examples. Without any example, every text scores 0.25.
+    no examples. Terms are weighted by the share of all ``docs`` that hold
+    them; those that no example has share one weight, their root mean square,
+    as they only add to a text's length. Without any example, every text
+    scores 0.25.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct().orderBy(
         F.xxhash64("doc_id"), "doc_id", "toxic").limit(EXAMPLES)
-    examples = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
-    total, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    rate = min(max(n_toxic / max(total, 1), 1e-6), 1 - 1e-6)
-    deviations = (F.col("n_toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)))
-    terms = (examples.select("text", "toxic").mapInArrow(_term_statistics, "term string, n long, n_toxic long")
-             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-             .where((F.col("n_toxic") >= LEAST_EXAMPLES) & (deviations >= LEAST_DEVIATIONS))
-             .orderBy(deviations.desc(), "term").limit(TERMS).collect())
-    model = NearestExamples({row.term: math.log((1 + total) / row.n) for row in terms})
+    texts = docs.where("text is not null").select("doc_id", "text")
+    examples = stored(texts.join(F.broadcast(chosen), "doc_id"), "examples")
+    total = texts.count()
+    known = examples.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    rate = min(max(known.agg(F.avg("toxic")).first()[0] or 0, 1e-6), 1 - 1e-6)
+    counts = stored(
+        texts.join(F.broadcast(known), "doc_id", "left").select("text", "toxic")
+        .mapInArrow(_term_counts, "term string, n long, n_examples long, n_toxic long")
+        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", "n_examples", "n_toxic")]), "term_counts")
+    idf = F.log((1 + total) / F.col("n"))
+    other_idf = counts.where("n_examples = 0").agg(F.sqrt(F.sum(F.col("n") * idf * idf) / F.sum("n"))).first()[0]
+    deviation = (F.col("n_toxic") - F.col("n_examples") * rate) / F.sqrt(F.col("n_examples") * (rate * (1 - rate)) + 1)
+    factor = idf * F.pow(F.greatest(deviation, F.lit(1.0)), F.lit(2.0))
+    terms = counts.where("n_examples > 0").select("term", "n_examples", factor.alias("factor")).toArrow().sort_by(
+        [("n_examples", "descending"), ("term", "ascending")])
+    model = NearestExamples(terms["term"].combine_chunks(), terms["factor"].to_numpy(), other_idf or math.log(1 + max(total, 1)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             found = [model.vector(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([list(v) for v in found], pa.list_(pa.string())),
-                 pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
+                [batch.column(0), batch.column(1),
+                 pa.array([np.array([model.terms.numbers[term] for term in v], np.int32) for v in found], pa.list_(pa.int32())),
+                 pa.array([np.array(list(v.values()), np.float32) for v in found], pa.list_(pa.float32()))],
+                ["doc_id", "toxic", "terms", "weights"])
 
     rows = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "text").mapInArrow(
-        vectors, "doc_id long, toxic long, terms array<string>, weights array<double>").collect()
-    model.fill([(r.doc_id, r.toxic, dict(zip(r.terms, r.weights, strict=True))) for r in rows])
+        vectors, "doc_id long, toxic long, terms array<int>, weights array<float>").toArrow()
+    ids, labels = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    flat = lambda name, kind: np.concatenate([np.empty(0, kind), *(c.flatten().to_numpy() for c in rows[name].chunks)])
+    sizes = np.concatenate([np.empty(0, np.int32), *(c.value_lengths().to_numpy() for c in rows["terms"].chunks)])
+    of, weights = flat("terms", np.int32), flat("weights", np.float32)
+    del rows, terms
+    pa.default_memory_pool().release_unused()
+    model.fill(ids, labels, sizes, of, weights)
+    shared.unpersist()
     return model
 
 
@@ -186,33 +289,27 @@ def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
     """Score the whole text of each row of ``docs`` (doc_id: long, text).
 
     Returns doc_id, score (0 to 1, higher for likelier toxic) and evidence, the
-    nearest examples as (doc_id, similarity, toxic), nearest first. Texts
-    without a marking term, null and empty ones among them, have no evidence
-    and score as such examples do. Repeated rows repeat; other columns are
-    ignored.
+    nearest examples as (doc_id, similarity, toxic), nearest first. Texts that
+    share no term with an example, null and empty ones among them, have no
+    evidence and score as examples without words do. Repeated rows repeat;
+    other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        # Many texts hold the same one or two marking terms.
-        known: dict[tuple, list[tuple[float, int]]] = {(): []}
-        for batch in batches:
-            score, evidence = [], []
-            for text in batch.column(1):
-                vector = model.vector(text.as_py())
-                found = known.get(key := tuple(vector.items()))
-                if found is None:
-                    found = known[key] = model.nearest(vector, NEIGHBOURS)
-                    if len(known) > 20_000:
-                        known = {(): []}
-                score.append(model.score(found))
-                evidence.append([{"doc_id": model.ids[place], "similarity": similarity, "toxic": int(model.labels[place])}
-                                 for similarity, place in found])
-            kind = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(score, pa.float64()), pa.array(evidence, pa.list_(kind))],
-                ["doc_id", "score", "evidence"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(start, TEXTS)
+                found = list(model.nearest_to_each([model.vector(text.as_py()) for text in batch.column(1)], NEIGHBOURS))
+                places = np.concatenate([p for _, p in found])
+                evidence = pa.StructArray.from_arrays(
+                    [pa.array(model.ids[places], pa.int64()), pa.array(np.concatenate([s for s, _ in found]), pa.float64()),
+                     pa.array(model.labels[places].astype(np.int32))], ["doc_id", "similarity", "toxic"])
+                ends = np.cumsum([0, *(len(p) for _, p in found)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([model.score(*f) for f in found], pa.float64()),
+                     pa.ListArray.from_arrays(pa.array(ends), evidence)], ["doc_id", "score", "evidence"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         scores, "doc_id long, score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
