@@ -7,22 +7,44 @@ speaker says, and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turns that one row of the result holds at most, for distinct turn numbers.
+from ordersmith.llm.storage import stored
+
+# Turns that one row of the result holds at most.
 TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _in_parts(spoken: DataFrame, turns: int) -> DataFrame:
+    """``spoken`` with the part of each turn: a new one after every ``turns``
+    of a conversation.
+
+    Turns are counted within ranges of the sorted rows. Only the first
+    conversation of a range can have begun before it, so few rows say how many
+    turns came earlier, however long a conversation is.
+    """
+    order = ("turn", "role", "text")
+    ranges = stored(
+        spoken.repartitionByRange(int(spoken.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id", *order)
+        .withColumn("range", F.spark_partition_id()), "chat_ranges")
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = ranges.groupBy("conv_id", "range").count().select(
+        "conv_id", "range", F.sum("count").over(earlier).alias("before")).where("before > 0")
+    place = F.row_number().over(Window.partitionBy("range", "conv_id").orderBy(*order)) - 1
+    return ranges.withColumn("place", place).join(F.broadcast(begun), ["conv_id", "range"], "left").select(
+        "conv_id", *order, F.floor((F.coalesce("before", F.lit(0)) + F.col("place")) / turns).cast("long").alias("part"))
+
+
 def rotate_speakers(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     """Write the dialogues in ``conversations`` (conv_id, turn, role, text)
     from every side.
 
     Returns one row for each conversation, part and speaker: conv_id, part
     (from 0), speaker, text, masks (array of start and end of what the speaker
-    says, in characters of ``text``, end exclusive) and n_turns. Part p holds
-    the turns numbered from p * ``turns`` up to the next part, so a very long
+    says, in characters of ``text``, end exclusive) and n_turns. A new part
+    begins after every ``turns`` turns, whatever their numbers, so a very long
     dialogue is never gathered in one row.
 
     Speakers are the distinct roles but ``system``, whose turns stay system
@@ -37,7 +59,7 @@ def rotate_speakers(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
         "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"), content.alias("text")).distinct()
     speakers = spoken.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
-    parts = spoken.groupBy("conv_id", F.floor(F.col("turn") / turns).cast("long").alias("part")).agg(
+    parts = _in_parts(spoken, turns).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
 
     def header(role):
