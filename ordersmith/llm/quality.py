@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Rows that the classifiers learn from, taken by the hash of their id.
 LABELLED, UNLABELLED = 20_000, 10_000
+# Of each label at least so many are used, if there are, however rare it is.
+LEAST_OF_EACH = 1_000
 ROUNDS = 4
 # How sure a view must be, on calibrated probabilities, to teach the other.
 SURE = 0.95
@@ -87,34 +89,36 @@ class Logistic:
 @dataclass
 class QualityModel:
     """Both views and how their margins combine. Without labels of both
-    classes there are no views, and ``constant`` is every score."""
+    classes there are no views; every document then scores 1, so none is rejected."""
 
-    constant: float = 1.0
     views: list[Logistic] = field(default_factory=list)
     combined: Logistic | None = None
     taught: list[int] = field(default_factory=list)
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         if self.combined is None:
-            return np.full(len(content), self.constant)
+            return np.ones(len(content))
         margins = [view.margin(x) for view, x in zip(self.views, (content, metadata), strict=True)]
         return self.combined.probability(np.column_stack(margins))
 
 
 def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray]) -> QualityModel:
-    """Train on (content, metadata) features. Every fifth labelled row only
-    calibrates: the views' certainty in each round, and their combination."""
-    if len(set(y.tolist())) < 2 or min(np.bincount(y.astype(int))) < 10:
-        return QualityModel(float(y.mean()) if len(y) else 1.0)
-    held = np.arange(len(y)) % 5 == 0
+    """Train on (content, metadata) features. Every fifth labelled row of each
+    class only calibrates: the views' certainty in each round, and their
+    combination. With fewer than ten rows of a class, all rows do both."""
+    if len(set(y.tolist())) < 2:
+        return QualityModel()
+    few = min(np.bincount(y.astype(int))) < 10
+    held = few | (np.where(y > 0, np.cumsum(y > 0), np.cumsum(y == 0)) % 5 == 0)
+    learnt = few | ~held
     lessons: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
     open_rows = np.ones(len(unlabelled[0]), bool)
     taught = [0, 0]
     for turn in range(ROUNDS + 1):
         views = []
         for x, extra in zip(labelled, lessons, strict=True):
-            views.append(Logistic.fit(np.concatenate([x[~held], *(e[0] for e in extra)]),
-                                      np.concatenate([y[~held], *(e[1] for e in extra)])))
+            views.append(Logistic.fit(np.concatenate([x[learnt], *(e[0] for e in extra)]),
+                                      np.concatenate([y[learnt], *(e[1] for e in extra)])))
         if turn == ROUNDS or not open_rows.any():
             break
         said = []
@@ -129,7 +133,7 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled:
             taught[teacher] += int(sure.sum())
         open_rows &= np.arange(len(open_rows)) % ROUNDS != turn
     margins = np.column_stack([view.margin(x[held]) for view, x in zip(views, labelled, strict=True)])
-    return QualityModel(float(y.mean()), views, Logistic.fit(margins, y[held]), taught)
+    return QualityModel(views, Logistic.fit(margins, y[held]), taught)
 
 
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -153,10 +157,13 @@ _INPUT = ("text", "lang", "source", "n_chars")
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality: 1 good, 0 bad) and ``docs``
-    (doc_id, text, lang, source, n_chars), of which LABELLED and UNLABELLED
-    rows at most are used."""
-    known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED)
+    (doc_id, text, lang, source, n_chars), of which about LABELLED and
+    UNLABELLED rows at most are used. A rare label is used more often than its
+    share, so that its examples are not lost."""
+    usable = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
+    first = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(n)
+    known = first(usable, LABELLED).union(first(usable.where("quality = 0"), LEAST_OF_EACH)).union(
+        first(usable.where("quality = 1"), LEAST_OF_EACH)).distinct()
     others = docs.select("doc_id").where("doc_id is not null").join(
         labels.select("doc_id").distinct(), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED)
     chosen = known.select("doc_id", F.col("quality").cast("double").alias("quality")).unionByName(
