@@ -6,10 +6,13 @@ classes by size, and every document is cut into overlapping windows of twice
 the largest size of the class: an item that stands anywhere in a text lies
 whole in one window, of which it is a known share at least. The minima of the
 windows find the candidates; exact containment of shingles confirms them.
+The shortest items are too small a share of any window and are looked up by
+their shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,6 +28,8 @@ from ordersmith.llm.shingles import Permutations, shingle_sequence, shingle_set
 # Items of the smallest class have up to this many shingles; each further
 # class has twice as many.
 SMALLEST = 16
+# Items of up to this many shingles are looked up by the shingles themselves.
+LOOKED_UP = 8
 # A window shares a minimum with an item of which it holds 80 % with
 # probability 0.19 at least: 64 minima miss it once in a million.
 MINIMA = 64
@@ -43,15 +48,22 @@ class ItemIndex:
     shingles: dict[int, np.ndarray] = field(default_factory=dict)
     minima: dict[int, dict[int, list[int]]] = field(default_factory=lambda: defaultdict(lambda: defaultdict(list)))
     sieves: dict[int, np.ndarray] = field(default_factory=dict)
+    short: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], width: int) -> ItemIndex:
+    def build(cls, items: list[tuple[int, str]], width: int, least_share: float) -> ItemIndex:
         index = cls()
         for place, (_, text) in enumerate(items):
             if len(text.split()) < width:
                 continue
             sequence = shingle_sequence(text.encode(), width)
-            index.shingles[place] = shingle_set(text.encode(), width)
+            index.shingles[place] = distinct = shingle_set(text.encode(), width)
+            if len(sequence) <= LOOKED_UP:
+                # A text that has enough of the shingles has one of these.
+                enough = math.ceil(least_share * len(distinct) - 1e-9)
+                for value in distinct[: len(distinct) - enough + 1].tolist():
+                    index.short.setdefault(value, []).append(place)
+                continue
             size = SMALLEST
             while size < len(sequence):
                 size *= 2
@@ -83,6 +95,11 @@ class ItemIndex:
                     pieces, owners, total = [], [], 0
         if pieces:
             self._search(np.concatenate(pieces), np.concatenate(owners), found)
+        if self.short:
+            wanted = np.fromiter(self.short, np.uint64, len(self.short))
+            for owner, sequence in enumerate(sequences):
+                for value in np.intersect1d(sequence, wanted).tolist():
+                    found[owner].update(self.short[value])
         return found
 
     def _search(self, values: np.ndarray, owners: np.ndarray, found: list[set[int]]) -> None:
@@ -146,7 +163,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_shar
     chars = 0
 
     def search() -> None:
-        index, ids = ItemIndex.build(block, width), [i for i, _ in block]
+        index, ids = ItemIndex.build(block, width, least_share), [i for i, _ in block]
         found.append(texts.mapInArrow(lambda batches: _leaks(batches, index, ids, width, least_share),
                                       "doc_id long, item_id long, containment double"))
 
