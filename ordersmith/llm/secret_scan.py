@@ -25,7 +25,9 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # What may be a secret of unknown form, or else an identifier or a long word.
-_TOKEN = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{20,}(?![\w+/=-])")
+# Accented letters belong to the word beside them; other scripts may touch a token.
+_BESIDE = r"[A-Za-z0-9+/_=\-À-ÖØ-öø-ɏ]"
+_TOKEN = re.compile(rf"(?<!{_BESIDE})[A-Za-z0-9+/_=-]{{20,}}(?!{_BESIDE})")
 
 # Labelled samples: documents that are looked through for them, values of
 # each label that are used, and random strings that are drawn besides.
