@@ -18,10 +18,12 @@ from ordersmith.llm import (
     decontamination,
     near_duplicates,
     quality,
+    quality_rules,
     secret_scan,
     shards,
     toxicity,
     url_filter,
+    vector_codes,
     vector_search,
 )
 from ordersmith.sources.tables import read_table
@@ -94,3 +96,20 @@ def token_digests(spark: SparkSession, base_dir: str, tokenizer_path: str | None
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by runs of four words."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=4)
+
+
+def coded_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every vector, its error, and the summed error of its label."""
+    coded = vector_codes.encode_vectors(read_table(spark, base_dir, "embeddings"))
+    by_label = coded.codes.groupBy(F.col("label").alias("named")).agg(F.sum("error").alias("label_error"))
+    return coded.codes.join(by_label, F.col("label").eqNullSafe(F.col("named"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(coded.codebooks.digest() if coded.codebooks else None).cast("string").alias("codebooks_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger of every document with the verdicts of the base and the current policy."""
+    ledger = quality_rules.judge(read_table(spark, base_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality_rules.passes("base")).alias("base_failed"),
+                         quality_rules.passes(quality_rules.CURRENT).alias("kept"), "failed")
