@@ -76,6 +76,8 @@ def parse_local_time(c: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     converted = F.convert_timezone(F.lit("UTC"), F.lit(zone), as_utc)
     return (
         F.when(~shaped, F.lit(None).cast("timestamp_ntz"))
+        # Most times have neither fraction nor offset and need no taking apart.
+        .when(F.length(col) == 19, col.try_cast("timestamp_ntz"))
         .when(suffix == "", wall)
         .when(offset.isNotNull(), converted)
     )

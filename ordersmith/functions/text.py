@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: Unicode White_Space plus the
-# four information separators U+001C..U+001F. Java's (?U)\s covers the first.
-_EDGE_SPACE = r"[\s\x{1c}-\x{1f}]+"
-_STRIP_PATTERN = rf"(?U)^{_EDGE_SPACE}|{_EDGE_SPACE}$"
+# four information separators U+001C..U+001F.
+_EDGE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs, newlines,
-    no-break spaces included). Spark's trim only removes ASCII spaces."""
+    no-break spaces included). By default Spark's trim only removes ASCII spaces."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(_EDGE_SPACE))
 
 
 def null_if_token(c: Column | str, tokens) -> Column:

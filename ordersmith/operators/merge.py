@@ -14,7 +14,8 @@ unclaimed), every row that is the earliest candidate for its id *and* for
 its phone is inserted; candidates sharing a key with an inserted row are
 dropped, since they come later and find the key claimed. Each round is two
 partial aggregations and two joins and inserts at least the earliest
-candidate, so it always ends; clean data takes one round. With the inserts
+candidate, so it always ends. Where every new id has one phone of its own, no
+round is needed. With the inserts
 known, every row's target is the holder of its id if the id was claimed at
 or before the row, else the holder of its phone, and each target takes the
 name and region of its latest row.
@@ -30,6 +31,7 @@ files or days merges in one pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +46,9 @@ FILE_ORDER = ("file_name", "line_no")
 class CustomerMerge:
     """Result of a customer upsert.
 
-    ``customers``: the final customer table. ``inserted``: the batch rows
-    that inserted a customer, with their sequence columns. ``rounds``: how
-    many matching rounds the inserts took."""
+    ``customers``: the final customer table. ``inserted``: id, phone and
+    sequence columns of the batch rows that inserted a customer. ``rounds``:
+    how many matching rounds the inserts took."""
 
     customers: DataFrame
     inserted: DataFrame
@@ -57,78 +59,79 @@ def _seq(cols) -> F.Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def upsert_customers(stored: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER,
-                     checkpoint_rounds: bool = True) -> CustomerMerge:
+def _greedy_inserts(candidates: DataFrame) -> tuple[DataFrame, int]:
+    """The (customer_id, mobile_number, seq) that insert a customer, and the
+    matching rounds taken."""
+    parts = []
+    candidates = cut_lineage(candidates)
+    while not candidates.isEmpty():
+        first_by_id = candidates.groupBy("customer_id").agg(F.min("seq").alias("seq"))
+        first_by_phone = candidates.groupBy("mobile_number").agg(F.min("seq").alias("seq"))
+        parts.append(cut_lineage(candidates.join(first_by_id, ["customer_id", "seq"], "left_semi")
+                                 .join(first_by_phone, ["mobile_number", "seq"], "left_semi")
+                                 .select("customer_id", "mobile_number", "seq")))
+        candidates = cut_lineage(candidates.join(parts[-1].select("customer_id"), "customer_id", "left_anti")
+                                 .join(parts[-1].select("mobile_number"), "mobile_number", "left_anti"))
+    return reduce(DataFrame.unionByName, parts, candidates.limit(0)), len(parts)
+
+
+def customer_changes(keys: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) -> tuple[DataFrame, int]:
+    """What the cleaned rows of ``batch`` change in a customer table whose ids
+    and phones are ``keys``, and the matching rounds taken.
+
+    One row per changed customer: customer_id, the name and region it ends
+    with, and for an inserted one its mobile_number and the sequence columns of
+    the inserting row (``claim``); both are null for the others. Copies of a
+    row change nothing more than the row does."""
+    ids = keys.select("customer_id", F.lit(True).alias("held"))
+    # A phone held twice in the stored table goes to its smallest id.
+    owners = keys.groupBy("mobile_number").agg(F.min("customer_id").alias("owner"))
+    rows = cut_lineage(batch.select(*CUSTOMER_FIELDS, _seq(seq_cols).alias("seq"))
+                       .join(ids, "customer_id", "left").join(owners, "mobile_number", "left"))
+    new = rows.where("held is null")
+    pairs, new_ids, phones = new.agg(F.count_distinct("customer_id", "mobile_number"), F.count_distinct("customer_id"),
+                                     F.count_distinct("mobile_number")).first()
+    if pairs == new_ids == phones:
+        # Every new id has one phone of its own: nothing competes.
+        rounds = int(pairs > 0)
+        inserts = F.col("held").isNull() & F.col("owner").isNull()
+        target = F.when(F.col("held"), F.col("customer_id")).otherwise(F.coalesce("owner", "customer_id"))
+    else:
+        accepted, rounds = _greedy_inserts(
+            new.where("owner is null").groupBy("customer_id", "mobile_number").agg(F.min("seq").alias("seq")))
+        rows = (rows.join(accepted.select("customer_id", F.col("seq").alias("id_seq")), "customer_id", "left")
+                .join(accepted.select("mobile_number", F.col("customer_id").alias("new_owner")), "mobile_number", "left"))
+        inserts = F.col("id_seq") == F.col("seq")
+        id_held = F.col("held").isNotNull() | F.coalesce(F.col("id_seq") <= F.col("seq"), F.lit(False))
+        target = F.when(id_held, F.col("customer_id")).otherwise(F.coalesce("owner", "new_owner"))
+    changes = rows.groupBy(target.alias("customer_id")).agg(
+        F.max_by(F.struct("customer_name", "region"), "seq").alias("last"),
+        F.min(F.when(inserts, F.struct("seq", "mobile_number"))).alias("claim"))
+    return changes.select("customer_id", "last.customer_name", F.col("claim.mobile_number").alias("mobile_number"), "last.region",
+                          F.col("claim.seq").alias("claim")), rounds
+
+
+def apply_customer_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customer table after ``changes``."""
+    new = changes.where("mobile_number is not null").select(*CUSTOMER_FIELDS)
+    last = changes.where("mobile_number is null").select(
+        "customer_id", F.col("customer_name").alias("new_name"), F.col("region").alias("new_region"))
+    updated = stored.join(last, "customer_id", "left").select(
+        "customer_id", F.coalesce("new_name", "customer_name").alias("customer_name"), "mobile_number",
+        F.coalesce("new_region", "region").alias("region"))
+    return updated.unionByName(new)
+
+
+def upsert_customers(stored: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) -> CustomerMerge:
     """Merge cleaned customer rows into ``stored`` (see the module notes).
 
     ``seq_cols`` order the batch (file name, then line number by default).
-    Rows equal in ``seq_cols`` are copies of one feed row and apply once.
+    Rows equal in ``seq_cols`` are copies of one feed row.
     """
-    seq_cols = list(seq_cols)
-    rows = (batch.dropDuplicates(seq_cols)
-            .select(*CUSTOMER_FIELDS, *seq_cols, _seq(seq_cols).alias("seq")))
-    stored = stored.select(*CUSTOMER_FIELDS)
-    stored_ids = stored.select("customer_id")
-    # A phone held twice in the stored table goes to its smallest id.
-    stored_phones = stored.groupBy("mobile_number").agg(F.min("customer_id").alias("owner"))
-
-    candidates = (rows.join(stored_ids, "customer_id", "left_anti")
-                  .join(stored_phones.select("mobile_number"), "mobile_number", "left_anti")
-                  .select("customer_id", "mobile_number", "seq"))
-    accepted_parts = []
-    rounds = 0
-    while True:
-        if checkpoint_rounds and rounds > 0:
-            candidates = cut_lineage(candidates)
-        if candidates.isEmpty():
-            break
-        rounds += 1
-        first_by_id = candidates.groupBy("customer_id").agg(F.min("seq").alias("seq"))
-        first_by_phone = candidates.groupBy("mobile_number").agg(F.min("seq").alias("seq"))
-        accepted = (candidates.join(first_by_id, ["customer_id", "seq"], "left_semi")
-                    .join(first_by_phone, ["mobile_number", "seq"], "left_semi"))
-        accepted_parts.append(accepted)
-        candidates = (candidates.join(accepted.select("customer_id"), "customer_id", "left_anti")
-                      .join(accepted.select("mobile_number"), "mobile_number", "left_anti"))
-
-    spark = rows.sparkSession
-    inserted_keys = spark.createDataFrame([], candidates.schema)
-    for part in accepted_parts:
-        inserted_keys = inserted_keys.unionByName(part)
-    inserted_keys = inserted_keys.select(
-        "customer_id", "mobile_number", F.col("seq").alias("claim_seq"))
-
-    id_claims = stored_ids.select(
-        "customer_id", F.lit(None).cast(rows.schema["seq"].dataType).alias("id_seq")
-    ).unionByName(inserted_keys.select("customer_id", F.col("claim_seq").alias("id_seq")))
-    phone_claims = stored_phones.select(
-        "mobile_number", "owner", F.lit(None).cast(rows.schema["seq"].dataType).alias("phone_seq")
-    ).unionByName(inserted_keys.select(
-        "mobile_number", F.col("customer_id").alias("owner"), F.col("claim_seq").alias("phone_seq")))
-
-    targeted = (rows.join(id_claims.withColumn("id_known", F.lit(True)), "customer_id", "left")
-                .join(phone_claims, "mobile_number", "left"))
-    id_held = F.coalesce(F.col("id_known"), F.lit(False)) & (
-        F.col("id_seq").isNull() | (F.col("id_seq") <= F.col("seq")))
-    targeted = targeted.select(
-        F.when(id_held, F.col("customer_id")).otherwise(F.col("owner")).alias("target"),
-        "customer_name", "region", "seq")
-    latest = targeted.groupBy("target").agg(
-        F.max_by(F.struct("customer_name", "region"), "seq").alias("v"))
-
-    base = stored.unionByName(
-        rows.join(inserted_keys, ["customer_id", "mobile_number"], "left_semi")
-        .dropDuplicates(["customer_id"]).select(*CUSTOMER_FIELDS))
-    merged = base.join(latest, base["customer_id"] == latest["target"], "left").select(
-        "customer_id",
-        F.coalesce(F.col("v.customer_name"), F.col("customer_name")).alias("customer_name"),
-        "mobile_number",
-        F.coalesce(F.col("v.region"), F.col("region")).alias("region"),
-    )
-    inserted_rows = rows.join(
-        inserted_keys.select("customer_id", "mobile_number", F.col("claim_seq").alias("seq")),
-        ["customer_id", "mobile_number", "seq"], "left_semi").drop("seq")
-    return CustomerMerge(merged, inserted_rows, rounds)
+    changes, rounds = customer_changes(stored, batch, seq_cols)
+    changes = cut_lineage(changes)
+    return CustomerMerge(apply_customer_changes(stored, changes),
+                         changes.where("mobile_number is not null").select("customer_id", "mobile_number", "claim.*"), rounds)
 
 
 def order_file_headers(typed_lines: DataFrame, file_key=("file_name",)) -> DataFrame:

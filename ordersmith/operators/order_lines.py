@@ -29,35 +29,35 @@ class RejectedLinesError(ValueError):
     """Raised in strict mode when any order line fails to parse."""
 
 
+def _computed_once(df: DataFrame, columns: dict[str, F.Column], keep: list[str]) -> DataFrame:
+    """``keep`` and new ``columns`` of ``df``. Later filters and projections use
+    the new columns' values; they don't repeat their expressions, as happens
+    when the optimizer merges projections. Filters on ``keep`` reach the scan."""
+    made = F.explode(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+    return df.select(*keep, made.alias("made")).select(*keep, "made.*")
+
+
 def annotate_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Every input line with its stripped and typed fields, the raw text of
     the three typed fields, and ``failed_fields``: the failing tag names in
     tag order, comma-separated, '' for a valid line. Columns other than the
-    six tags pass through, so filters on them reach the scan."""
+    six tags pass through, so filters on them reach the scan. Each field is
+    stripped and parsed once."""
     others = [c for c in lines.columns if c not in ORDER_TAGS]
-    s = {tag: strip_unicode(tag) for tag in ORDER_TAGS}
-    typed = {
-        "order_id": s["order_id"],
-        "mobile_number": s["mobile_number"],
-        "order_date_time": parse_local_time(s["order_date_time"], zone),
-        "sku_id": s["sku_id"],
-        "sku_count": parse_count(s["sku_count"]),
-        "total_amount": parse_amount(s["total_amount"]),
-    }
+    raw = {f"raw_{tag}": F.col(tag) for tag in ("order_date_time", "sku_count", "total_amount")}
+    texts = _computed_once(lines, raw | {tag: strip_unicode(tag) for tag in ORDER_TAGS}, others)
+    typed = _computed_once(texts, {
+        "order_id": F.col("order_id"),
+        "mobile_number": F.col("mobile_number"),
+        "order_date_time": parse_local_time(F.col("order_date_time"), zone),
+        "sku_id": F.col("sku_id"),
+        "sku_count": parse_count(F.col("sku_count")),
+        "total_amount": parse_amount(F.col("total_amount")),
+    }, [*others, *raw])
     text_fields = ("order_id", "mobile_number", "sku_id")
-    failing = [
-        F.when(typed[tag].isNull() | ((typed[tag] == "") if tag in text_fields else F.lit(False)),
-               F.lit(tag))
-        for tag in ORDER_TAGS
-    ]
-    return lines.select(
-        *others,
-        F.col("order_date_time").alias("raw_order_date_time"),
-        F.col("sku_count").alias("raw_sku_count"),
-        F.col("total_amount").alias("raw_total_amount"),
-        *[typed[tag].alias(tag) for tag in ORDER_TAGS],
-        F.concat_ws(",", *failing).alias("failed_fields"),
-    )
+    failing = [F.when(F.col(tag).isNull() | ((F.col(tag) == "") if tag in text_fields else F.lit(False)), F.lit(tag))
+               for tag in ORDER_TAGS]
+    return typed.withColumn("failed_fields", F.concat_ws(",", *failing))
 
 
 def typed_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated: bool = False) -> DataFrame:
@@ -75,20 +75,22 @@ def rejected_order_lines(lines: DataFrame, zone: str = BUSINESS_ZONE, annotated:
     return df.where(F.col("failed_fields") != "").select(*keep)
 
 
-def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False,
-                           zone: str = BUSINESS_ZONE) -> int:
-    """Write the rejected lines to ``path``, a new folder, and return their
-    number. In strict mode, raise instead when any line is rejected, before
+def require_valid_lines(lines: DataFrame, zone: str = BUSINESS_ZONE) -> None:
+    """Raise if any line would be rejected, naming the first one found."""
+    first = rejected_order_lines(lines, zone).select("file_name", "line_no", "failed_fields").limit(1).collect()
+    if first:
+        raise RejectedLinesError(f"order line {first[0].file_name}:{first[0].line_no} failed on {first[0].failed_fields}")
+
+
+def quarantine_order_lines(lines: DataFrame, path: str, strict: bool = False, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Write the rejected lines to ``path``, a new folder, and return them read
+    back. In strict mode, raise instead when any line is rejected, before
     anything is written."""
-    rejects = rejected_order_lines(lines, zone)
     if strict:
-        first = rejects.select("file_name", "line_no", "failed_fields").limit(1).collect()
-        if first:
-            r = first[0]
-            raise RejectedLinesError(
-                f"order line {r.file_name}:{r.line_no} failed on {r.failed_fields}")
+        require_valid_lines(lines, zone)
+    rejects = rejected_order_lines(lines, zone)
     rejects.write.parquet(path)
-    return lines.sparkSession.read.parquet(path).count()
+    return lines.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
 def localize_order_times(lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:

@@ -20,9 +20,11 @@ from ordersmith.operators.normalize import normalize_order_items, normalize_orde
 from ordersmith.operators.order_lines import (
     annotate_order_lines,
     localize_order_times,
+    quarantine_order_lines,
     rejected_order_lines,
     typed_order_lines,
 )
+from ordersmith.session import new_run_dir
 from ordersmith.sources import feed_files
 from ordersmith.sources.tables import StoredTables, read_table
 
@@ -32,10 +34,15 @@ KPI_NAMES = ("repeat_customers", "monthly_trends", "regional_revenue", "top_cust
 class FeedDataset:
     """The feed tables and everything derived from them."""
 
-    def __init__(self, customer_feed: DataFrame, order_lines: DataFrame, zone: str = BUSINESS_ZONE):
+    def __init__(self, customer_feed: DataFrame, order_lines: DataFrame, zone: str = BUSINESS_ZONE,
+                 annotated: DataFrame | None = None):
+        """``annotated`` gives the order lines as typed before, so that they
+        aren't parsed again."""
         self.customer_feed = customer_feed
         self.order_lines = order_lines
         self.zone = zone
+        if annotated is not None:
+            self.annotated_lines = annotated
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str, zone: str = BUSINESS_ZONE) -> FeedDataset:
@@ -118,8 +125,10 @@ def typed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return FeedDataset.read(spark, base_dir).typed_lines
 
 
-def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FeedDataset.read(spark, base_dir).rejected_lines
+def rejected_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the order lines that don't parse to the quarantine table and
+    return it. In strict mode, fail if there are any."""
+    return quarantine_order_lines(read_table(spark, base_dir, "order_lines"), out_dir or new_run_dir(spark, "quarantine"), strict)
 
 
 def orders_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,10 +273,6 @@ def feed_validation_findings(feeds: FeedDataset) -> DataFrame:
             .unionByName(rejected))
 
 
-def feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_validation_findings(FeedDataset.read(spark, base_dir))
-
-
 def customer_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw customer records of every landed customer CSV file."""
     files = read_table(spark, base_dir, "feed_files").where(F.col("feed") == "customers")

@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.config import BUSINESS_ZONE
-from ordersmith.operators.cleaning import clean_customers
+from ordersmith.operators.cleaning import clean_customers, read_missing_tokens
 from ordersmith.operators.merge import (
+    apply_customer_changes,
+    customer_changes,
     order_file_headers,
     replace_order_items,
-    upsert_customers,
     upsert_orders,
 )
-from ordersmith.operators.order_lines import annotate_order_lines, quarantine_order_lines
+from ordersmith.operators.order_lines import annotate_order_lines, rejected_order_lines, require_valid_lines
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
-from ordersmith.session import cut_lineage, new_run_dir
+from ordersmith.session import new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
 
 DAY_ORDER = ("load_date", "file_name", "line_no")
@@ -47,6 +48,32 @@ class LoadResult:
     log: DataFrame
 
 
+@dataclass(frozen=True)
+class LoadedDays:
+    """What the loads of some dates change in the stored tables.
+
+    ``customers``: the changed customers (see ``merge.customer_changes``).
+    ``lines``: all typed order lines; ``rejected`` tells those that don't
+    parse. ``log``: a row per load date."""
+
+    customers: DataFrame
+    lines: DataFrame
+    log: DataFrame
+
+    @property
+    def accepted_lines(self) -> DataFrame:
+        """The valid lines of the days whose orders were not refused."""
+        refused = self.log.where("status = 'orders_refused'").select("load_date")
+        return self.lines.where("not rejected").join(refused, "load_date", "left_anti")
+
+    def merged_into(self, state: StoredTables) -> StoredTables:
+        """The tables ``state`` after these loads."""
+        accepted = self.accepted_lines
+        return StoredTables(apply_customer_changes(state.customers, self.customers),
+                            upsert_orders(state.orders, accepted, DAY_FILE_ORDER),
+                            replace_order_items(state.items, accepted, DAY_FILE_ORDER))
+
+
 def empty_tables(spark: SparkSession) -> StoredTables:
     """Three empty tables with the stored schema."""
     return StoredTables(
@@ -57,60 +84,58 @@ def empty_tables(spark: SparkSession) -> StoredTables:
     )
 
 
+def load_days(customer_keys: DataFrame, customer_feed: DataFrame, order_lines: DataFrame, out_dir: str,
+              part: str = "", zone: str = BUSINESS_ZONE) -> LoadedDays:
+    """Work out what the loads of all dates in the two feeds change, given the
+    ids and phones of the customers so far, and write it to ``customers``,
+    ``lines`` and ``log`` under ``out_dir`` (in the subfolder ``part``).
+
+    Every order line is parsed once, while it is written; the rejected ones
+    get a folder of their own, the quarantine."""
+    spark = customer_keys.sparkSession
+    paths = {name: f"{out_dir}/{name}/{part}".rstrip("/") for name in ("customers", "lines", "log")}
+    annotated = annotate_order_lines(order_lines, zone).withColumn("rejected", F.col("failed_fields") != "")
+    annotated.write.mode("overwrite").partitionBy("rejected").parquet(paths["lines"])
+    lines = spark.read.schema(annotated.schema).parquet(paths["lines"])
+    changes, _ = customer_changes(customer_keys, clean_customers(customer_feed), DAY_ORDER)
+    changes.write.mode("overwrite").parquet(paths["customers"])
+    changes = spark.read.schema(changes.schema).parquet(paths["customers"])
+    log = _load_log(customer_feed, lines, _refused_dates(customer_keys, changes, lines))
+    log.write.mode("overwrite").parquet(paths["log"])
+    return LoadedDays(changes, lines, spark.read.schema(log.schema).parquet(paths["log"]))
+
+
+def _refused_dates(customer_keys: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dates with an order whose phone no customer holds after the date's customer merge."""
+    held = customer_keys.select(F.col("mobile_number").alias("phone"), F.lit(None).cast("date").alias("since")).unionByName(
+        changes.where("mobile_number is not null").select(F.col("mobile_number").alias("phone"), F.col("claim.load_date").alias("since")))
+    headers = order_file_headers(lines.where("not rejected"), ("load_date",)).select("fk.load_date", "h.mobile_number").distinct()
+    return headers.join(held, (F.col("mobile_number") == F.col("phone")) & (F.col("since").isNull() | (F.col("since") <= F.col("load_date"))),
+                        "left_anti").select("load_date").distinct()
+
+
+def _load_log(customer_feed: DataFrame, lines: DataFrame, refused: DataFrame) -> DataFrame:
+    kept = F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull()
+    events = (read_missing_tokens(customer_feed).select("load_date", kept.alias("customer"))
+              .unionByName(lines.select("load_date", "rejected", F.when(~F.col("rejected"), F.col("order_id")).alias("order_id")),
+                           allowMissingColumns=True)
+              .unionByName(refused.withColumn("refused", F.lit(True)), allowMissingColumns=True))
+    counts = events.groupBy("load_date").agg(
+        F.count_if("customer").alias("customers"), F.count_distinct("order_id").alias("orders"),
+        F.count_if(~F.col("rejected")).alias("order_items"), F.count_if("rejected").alias("rejected_lines"),
+        F.max("refused").alias("refused"))
+    return counts.select(
+        "load_date", F.when(F.col("refused"), F.lit("orders_refused")).otherwise(F.lit("loaded")).alias("status"),
+        "customers", "orders", "order_items", (F.col("customers") + F.col("orders") + F.col("order_items")).alias("total_records"),
+        "rejected_lines")
+
+
 def apply_loads(state: StoredTables, customer_feed: DataFrame, order_lines: DataFrame,
                 zone: str = BUSINESS_ZONE) -> LoadResult:
     """Apply every load date present in the two feeds, ascending, to
     ``state``, exactly as a sequence of daily loads would."""
-    cleaned = clean_customers(customer_feed)
-    merge = upsert_customers(state.customers, cleaned, seq_cols=DAY_ORDER)
-    annotated = cut_lineage(annotate_order_lines(order_lines, zone))
-    valid = annotated.where(F.col("failed_fields") == "")
-
-    # First day on which each phone is held; stored phones always are.
-    held = (state.customers.select("mobile_number", F.lit(None).cast("date").alias("since"))
-            .unionByName(merge.inserted.select("mobile_number", F.col("load_date").alias("since")))
-            .groupBy("mobile_number")
-            .agg(F.max(F.col("since").isNull()).alias("always"), F.min("since").alias("since")))
-    headers = order_file_headers(valid, ("load_date",)).select(
-        F.col("fk.load_date").alias("load_date"), F.col("h.mobile_number").alias("mobile_number")).distinct()
-    unheld = headers.join(held, "mobile_number", "left").where(
-        F.col("always").isNull() | (~F.col("always") & (F.col("since") > F.col("load_date"))))
-    # Orders, items and the log all need the refused days, a row each.
-    refused = cut_lineage(unheld.select("load_date").distinct())
-
-    accepted = valid.join(refused, "load_date", "left_anti")
-    orders = upsert_orders(state.orders, accepted, DAY_FILE_ORDER)
-    items = replace_order_items(state.items, accepted, DAY_FILE_ORDER)
-
-    log = _load_log(cleaned, annotated, customer_feed, refused)
-    return LoadResult(StoredTables(merge.customers, orders, items), log)
-
-
-def _load_log(cleaned: DataFrame, annotated: DataFrame, customer_feed: DataFrame,
-              refused: DataFrame) -> DataFrame:
-    dates = (customer_feed.select("load_date").unionByName(annotated.select("load_date"))
-             .distinct())
-    c = cleaned.groupBy("load_date").agg(F.count(F.lit(1)).alias("customers"))
-    o = annotated.groupBy("load_date").agg(
-        F.count_distinct(F.when(F.col("failed_fields") == "", F.col("order_id"))).alias("orders"),
-        F.count_if(F.col("failed_fields") == "").alias("order_items"),
-        F.count_if(F.col("failed_fields") != "").alias("rejected_lines"),
-    )
-    r = refused.withColumn("refused", F.lit(True))
-    j = dates.join(c, "load_date", "left").join(o, "load_date", "left").join(r, "load_date", "left")
-    zero = F.lit(0).cast("bigint")
-    customers = F.coalesce(F.col("customers"), zero).cast("bigint")
-    orders = F.coalesce(F.col("orders"), zero).cast("bigint")
-    order_items = F.coalesce(F.col("order_items"), zero).cast("bigint")
-    return j.select(
-        "load_date",
-        F.when(F.col("refused"), F.lit("orders_refused")).otherwise(F.lit("loaded")).alias("status"),
-        customers.alias("customers"),
-        orders.alias("orders"),
-        order_items.alias("order_items"),
-        (customers + orders + order_items).alias("total_records"),
-        F.coalesce(F.col("rejected_lines"), zero).cast("bigint").alias("rejected_lines"),
-    )
+    days = load_days(state.customers, customer_feed, order_lines, new_run_dir(customer_feed.sparkSession, "days"), zone=zone)
+    return LoadResult(days.merged_into(state), days.log)
 
 
 def write_load(result: LoadResult, out_dir: str) -> LoadResult:
@@ -165,9 +190,11 @@ def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str
     day_col = F.lit(day).cast("date")
     feed = read_table(spark, base_dir, "customer_feed").where(F.col("load_date") == day_col)
     lines = read_table(spark, base_dir, "order_lines").where(F.col("load_date") == day_col)
+    if strict:
+        require_valid_lines(lines)
     run_dir = out_dir or new_run_dir(spark, "daily_load")
-    quarantine_order_lines(lines, f"{run_dir}/quarantine", strict)
-    feed_validation_findings(FeedDataset(feed, lines)).write.parquet(f"{run_dir}/findings")
-    result = apply_loads(StoredTables.read(spark, base_dir), feed, lines)
-    written = write_load(result, run_dir)
-    return written.log.select(*LOG_COLUMNS)
+    state = StoredTables.read(spark, base_dir)
+    loaded = load_days(state.customers, feed, lines, f"{run_dir}/day")
+    rejected_order_lines(loaded.lines, annotated=True).write.parquet(f"{run_dir}/quarantine")
+    feed_validation_findings(FeedDataset(feed, lines, annotated=loaded.lines)).write.parquet(f"{run_dir}/findings")
+    return write_load(LoadResult(loaded.merged_into(state), loaded.log), run_dir).log.select(*LOG_COLUMNS)

@@ -1,6 +1,6 @@
 """Where jobs keep intermediate and output data.
 
-Jobs cut long lineages with reliable checkpoints and write their tables
+Jobs cut long lineages with written tables and keep their results
 under the shared folder the cluster names in ``spark.checkpoint.dir``. The
 library reads that setting and never changes it.
 """
@@ -26,8 +26,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint in the shared folder, so
-    later stages neither recompute nor depend on lost executors' blocks."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared folder and read it back, so
+    later stages neither recompute it nor depend on lost executors' blocks."""
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
-import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,30 +37,60 @@ def customer_records(body: str, file_name: str) -> list[tuple]:
     """The four customer fields of every record after the header, taken by
     header name, and the record's position among the non-empty ones."""
     csv.field_size_limit(sys.maxsize)
-    records = [record for record in csv.reader(io.StringIO(body, newline="")) if record]
+    # Only CRLF and LF end a record. A character that the file lacks stands in
+    # for other carriage returns, which the reader would take for record ends.
+    unused = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+    text = re.sub(r"\r(?!\n)", unused, body.removeprefix("\ufeff"))
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     if not records:
         return []
     missing = [name for name in CUSTOMER_FIELDS if name not in records[0]]
     if missing:
         raise ValueError(f"customer file lacks column {missing[0]}: {file_name}")
     places = [records[0].index(name) for name in CUSTOMER_FIELDS]
-    return [(*((record[p] if p < len(record) else None) or None for p in places), number)
+    return [(*((record[p].replace(unused, "\r") if p < len(record) else None) or None for p in places), number)
             for number, record in enumerate(records[1:], 2)]
 
 
+class _OrderElements:
+    """Collects the tag texts of ``<order>`` elements while a file is parsed."""
+
+    def __init__(self):
+        self.found: list[dict[str, list[str]]] = []
+        self.open: list[str] = []
+        self.text: list[str] | None = None
+
+    def start(self, name: str, _: dict) -> None:
+        self.open.append(name)
+        if self.open == ["orders", "order"]:
+            self.found.append({})
+        elif self.open[:-1] == ["orders", "order"] and name in ORDER_TAGS and name not in self.found[-1]:
+            self.text = self.found[-1][name] = []
+
+    def end(self, _: str) -> None:
+        self.open.pop()
+        if len(self.open) == 2:
+            self.text = None
+
+    def characters(self, text: str) -> None:
+        if self.text is not None:
+            self.text.append(text)
+
+
 def order_elements(body: str) -> list[tuple] | None:
     """The six tag texts of every ``<order>`` below the root ``<orders>``, and
-    its position; None if the text is not one well-formed XML document."""
+    its position; None if the text is not one well-formed XML document. Tags
+    are compared as written, whatever namespaces are declared."""
+    # The text is decoded already, whatever encoding it declares.
+    parser, elements = expat.ParserCreate("utf-8"), _OrderElements()
+    parser.StartElementHandler, parser.EndElementHandler = elements.start, elements.end
+    parser.CharacterDataHandler = elements.characters
     try:
-        # The text is decoded already, whatever encoding it declares.
-        root = ET.fromstring(body.encode("utf-8"), parser=ET.XMLParser(encoding="utf-8"))
-    except (ET.ParseError, UnicodeEncodeError):
+        parser.Parse(body.encode("utf-8"), True)
+    except (expat.ExpatError, UnicodeEncodeError):
         return None
-    found = []
-    for number, order in enumerate(root.findall("order") if root.tag == "orders" else (), 1):
-        tags = [order.find(tag) for tag in ORDER_TAGS]
-        found.append((*(None if tag is None else "".join(tag.itertext()) for tag in tags), number))
-    return found
+    return [(*("".join(order[tag]) if tag in order else None for tag in ORDER_TAGS), number)
+            for number, order in enumerate(elements.found, 1)]
 
 
 def _parsed(files: DataFrame, parse: Callable[[str, str], list[tuple]], fields: tuple[str, ...]) -> DataFrame:

@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def store_by_day(feed: DataFrame, path: str) -> None:
+    """Add the rows of ``feed`` to the dataset at ``path``, which has a folder
+    for each load date. Reads of some days then skip all other folders, and
+    streams find new days as new files."""
+    feed.write.mode("append").partitionBy("load_date").parquet(path)
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """The three stored tables: customers, orders and order items."""
