@@ -32,6 +32,7 @@ from ordersmith.operators.merge import (
 from ordersmith.operators.order_lines import annotate_order_lines, rejected_order_lines, require_valid_lines
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import new_run_dir
+from ordersmith.sources import feed_files
 from ordersmith.sources.tables import StoredTables, read_table
 
 DAY_ORDER = ("load_date", "file_name", "line_no")
@@ -74,14 +75,18 @@ class LoadedDays:
                             replace_order_items(state.items, accepted, DAY_FILE_ORDER))
 
 
-def empty_tables(spark: SparkSession) -> StoredTables:
-    """Three empty tables with the stored schema."""
-    return StoredTables(
-        spark.createDataFrame([], "customer_id string, customer_name string, mobile_number string, region string"),
-        spark.createDataFrame([], "order_id string, mobile_number string, order_date_time timestamp_ntz, "
-                                  "total_amount decimal(18,2)"),
-        spark.createDataFrame([], "order_id string, sku_id string, sku_count int"),
-    )
+def empty_days(spark: SparkSession) -> LoadedDays:
+    """The changes of no day at all."""
+    feed = spark.createDataFrame([], feed_files.CUSTOMER_SCHEMA)
+    lines = typed_with_quarantine(spark.createDataFrame([], feed_files.ORDER_LINE_SCHEMA))
+    changes = spark.createDataFrame([], "customer_id string, customer_name string, mobile_number string, region string, "
+                                        "claim struct<load_date: date, file_name: string, line_no: int>")
+    return LoadedDays(changes, lines, _load_log(feed, lines, lines.select("load_date")))
+
+
+def typed_with_quarantine(order_lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Every order line typed; ``rejected`` tells those that don't parse."""
+    return annotate_order_lines(order_lines, zone).withColumn("rejected", F.col("failed_fields") != "")
 
 
 def load_days(customer_keys: DataFrame, customer_feed: DataFrame, order_lines: DataFrame, out_dir: str,
@@ -94,7 +99,7 @@ def load_days(customer_keys: DataFrame, customer_feed: DataFrame, order_lines: D
     get a folder of their own, the quarantine."""
     spark = customer_keys.sparkSession
     paths = {name: f"{out_dir}/{name}/{part}".rstrip("/") for name in ("customers", "lines", "log")}
-    annotated = annotate_order_lines(order_lines, zone).withColumn("rejected", F.col("failed_fields") != "")
+    annotated = typed_with_quarantine(order_lines, zone)
     annotated.write.mode("overwrite").partitionBy("rejected").parquet(paths["lines"])
     lines = spark.read.schema(annotated.schema).parquet(paths["lines"])
     changes, _ = customer_changes(customer_keys, clean_customers(customer_feed), DAY_ORDER)
@@ -164,7 +169,7 @@ def replay_from_folder(spark: SparkSession, base_dir: str, out_dir: str | None =
                        from_empty: bool = False) -> LoadResult:
     """Apply every feed day of ``base_dir`` to its stored snapshot (or to
     empty tables) and write the result under ``out_dir``."""
-    state = empty_tables(spark) if from_empty else StoredTables.read(spark, base_dir)
+    state = StoredTables.empty(spark) if from_empty else StoredTables.read(spark, base_dir)
     result = apply_loads(state, read_table(spark, base_dir, "customer_feed"),
                          read_table(spark, base_dir, "order_lines"))
     return write_load(result, out_dir or new_run_dir(spark, "loads"))

@@ -90,7 +90,7 @@ def value_diffs(table_side: dict[str, DataFrame], memory_side: dict[str, DataFra
 def _table_and_memory_sides(spark: SparkSession, base_dir: str, run_dir: str, as_of: str):
     feeds = FeedDataset.read(spark, base_dir)
     rebuilt = loads.write_load(
-        loads.apply_loads(loads.empty_tables(spark), feeds.customer_feed, feeds.order_lines),
+        loads.apply_loads(StoredTables.empty(spark), feeds.customer_feed, feeds.order_lines),
         f"{run_dir}/rebuilt")
     t = rebuilt.tables
     table_side = kpi_results(t.customers, t.orders, t.items, as_of)

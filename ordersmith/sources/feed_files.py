@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from ordersmith.config import CUSTOMER_FIELDS, ORDER_TAGS
 
+CUSTOMER_SCHEMA = ", ".join(f"{name} string" for name in (*CUSTOMER_FIELDS, "file_name")) + ", line_no int, load_date date"
+ORDER_LINE_SCHEMA = ", ".join(f"{name} string" for name in (*ORDER_TAGS, "file_name")) + ", line_no int, load_date date"
+
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole files under ``path`` as (file_name, body, load_date); the day is
@@ -33,6 +36,16 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         F.to_date("_metadata.file_modification_time").alias("load_date"))
 
 
+def stream_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole files as they land under ``path``, each once, as (file_name, feed,
+    load_date, body). Files lie in a folder for each day, ``load_date=...``;
+    those that end in .csv are customer files, the others order files."""
+    name = F.col("_metadata.file_path")
+    return (spark.readStream.schema("value string, load_date date").option("wholetext", "true").format("text").load(path)
+            .select(name.alias("file_name"), F.when(name.endswith(".csv"), "customers").otherwise("orders").alias("feed"),
+                    "load_date", F.col("value").alias("body")))
+
+
 def customer_records(body: str, file_name: str) -> list[tuple]:
     """The four customer fields of every record after the header, taken by
     header name, and the record's position among the non-empty ones."""
@@ -148,3 +161,25 @@ def parse_order_xml(files: DataFrame) -> ParsedOrderFiles:
     return ParsedOrderFiles(
         _parsed(files, lambda body, _: order_elements(body) or [], ORDER_TAGS),
         files.where(~well_formed("body")).select(*named).distinct())
+
+
+@dataclass(frozen=True)
+class FileRecords:
+    """Records of landed files: customer rows, order lines, and the names of
+    the order files that aren't well-formed."""
+
+    customers: DataFrame
+    lines: DataFrame
+    malformed: DataFrame
+
+
+def store_records(files: DataFrame, path: str) -> FileRecords:
+    """Parse customer and order files (file_name, feed, load_date, body), write
+    their records under ``path`` and return them read back, so that no file is
+    parsed again for each use."""
+    spark = files.sparkSession
+    orders = parse_order_xml(files.where("feed = 'orders'"))
+    found = {"customers": parse_customer_csv(files.where("feed = 'customers'")), "lines": orders.lines, "malformed": orders.malformed}
+    for name, records in found.items():
+        records.write.mode("overwrite").parquet(f"{path}/{name}")
+    return FileRecords(**{name: spark.read.schema(records.schema).parquet(f"{path}/{name}") for name, records in found.items()})

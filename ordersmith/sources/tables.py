@@ -35,6 +35,16 @@ class StoredTables:
     orders: DataFrame
     items: DataFrame
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> StoredTables:
+        """Three empty tables with the stored schema."""
+        return cls(
+            spark.createDataFrame([], "customer_id string, customer_name string, mobile_number string, region string"),
+            spark.createDataFrame([], "order_id string, mobile_number string, order_date_time timestamp_ntz, "
+                                      "total_amount decimal(18,2)"),
+            spark.createDataFrame([], "order_id string, sku_id string, sku_count int"),
+        )
+
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> StoredTables:
         return cls(
