@@ -16,6 +16,7 @@ loop would give the same tables with one job chain per day.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,12 @@ from ordersmith.operators.cleaning import clean_customers, read_missing_tokens
 from ordersmith.operators.merge import (
     apply_customer_changes,
     customer_changes,
-    order_file_headers,
     replace_order_items,
     upsert_orders,
 )
 from ordersmith.operators.order_lines import annotate_order_lines, rejected_order_lines, require_valid_lines
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
-from ordersmith.session import new_run_dir
-from ordersmith.sources import feed_files
+from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
 
 DAY_ORDER = ("load_date", "file_name", "line_no")
@@ -75,71 +74,60 @@ class LoadedDays:
                             replace_order_items(state.items, accepted, DAY_FILE_ORDER))
 
 
-def empty_days(spark: SparkSession) -> LoadedDays:
-    """The changes of no day at all."""
-    feed = spark.createDataFrame([], feed_files.CUSTOMER_SCHEMA)
-    lines = typed_with_quarantine(spark.createDataFrame([], feed_files.ORDER_LINE_SCHEMA))
-    changes = spark.createDataFrame([], "customer_id string, customer_name string, mobile_number string, region string, "
-                                        "claim struct<load_date: date, file_name: string, line_no: int>")
-    return LoadedDays(changes, lines, _load_log(feed, lines, lines.select("load_date")))
-
-
 def typed_with_quarantine(order_lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Every order line typed; ``rejected`` tells those that don't parse."""
     return annotate_order_lines(order_lines, zone).withColumn("rejected", F.col("failed_fields") != "")
 
 
-def load_days(customer_keys: DataFrame, customer_feed: DataFrame, order_lines: DataFrame, out_dir: str,
-              part: str = "", zone: str = BUSINESS_ZONE) -> LoadedDays:
+def store_typed(typed_lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines of ``typed_with_quarantine`` and return them read back,
+    so that no line is parsed again. The rejected ones, the quarantine, get a
+    folder of their own. Replaces what an earlier attempt left at ``path``."""
+    typed_lines.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return typed_lines.sparkSession.read.schema(typed_lines.schema).parquet(path)
+
+
+def load_days(customer_keys: DataFrame, customer_feed: DataFrame, lines: DataFrame) -> LoadedDays:
     """Work out what the loads of all dates in the two feeds change, given the
-    ids and phones of the customers so far, and write it to ``customers``,
-    ``lines`` and ``log`` under ``out_dir`` (in the subfolder ``part``).
-
-    Every order line is parsed once, while it is written; the rejected ones
-    get a folder of their own, the quarantine."""
-    spark = customer_keys.sparkSession
-    paths = {name: f"{out_dir}/{name}/{part}".rstrip("/") for name in ("customers", "lines", "log")}
-    annotated = typed_with_quarantine(order_lines, zone)
-    annotated.write.mode("overwrite").partitionBy("rejected").parquet(paths["lines"])
-    lines = spark.read.schema(annotated.schema).parquet(paths["lines"])
+    ids and phones of the customers so far. ``lines`` are stored typed lines."""
     changes, _ = customer_changes(customer_keys, clean_customers(customer_feed), DAY_ORDER)
-    changes.write.mode("overwrite").parquet(paths["customers"])
-    changes = spark.read.schema(changes.schema).parquet(paths["customers"])
-    log = _load_log(customer_feed, lines, _refused_dates(customer_keys, changes, lines))
-    log.write.mode("overwrite").parquet(paths["log"])
-    return LoadedDays(changes, lines, spark.read.schema(log.schema).parquet(paths["log"]))
+    changes = cut_lineage(changes)
+    return LoadedDays(changes, lines, cut_lineage(_load_log(customer_feed, lines, customer_keys, changes)))
 
 
-def _refused_dates(customer_keys: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Dates with an order whose phone no customer holds after the date's customer merge."""
+def _load_log(customer_feed: DataFrame, lines: DataFrame, customer_keys: DataFrame, changes: DataFrame) -> DataFrame:
+    """A row for each load date. Its orders are refused if one has a phone that
+    no customer holds after the date's customer merge."""
+    kept = F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull()
+    orders = lines.where("not rejected").groupBy("load_date", "file_name", "order_id").agg(
+        F.min_by("mobile_number", "line_no").alias("mobile_number"), F.count("*").alias("order_items"))
     held = customer_keys.select(F.col("mobile_number").alias("phone"), F.lit(None).cast("date").alias("since")).unionByName(
         changes.where("mobile_number is not null").select(F.col("mobile_number").alias("phone"), F.col("claim.load_date").alias("since")))
-    headers = order_file_headers(lines.where("not rejected"), ("load_date",)).select("fk.load_date", "h.mobile_number").distinct()
-    return headers.join(held, (F.col("mobile_number") == F.col("phone")) & (F.col("since").isNull() | (F.col("since") <= F.col("load_date"))),
-                        "left_anti").select("load_date").distinct()
-
-
-def _load_log(customer_feed: DataFrame, lines: DataFrame, refused: DataFrame) -> DataFrame:
-    kept = F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull()
-    events = (read_missing_tokens(customer_feed).select("load_date", kept.alias("customer"))
-              .unionByName(lines.select("load_date", "rejected", F.when(~F.col("rejected"), F.col("order_id")).alias("order_id")),
-                           allowMissingColumns=True)
-              .unionByName(refused.withColumn("refused", F.lit(True)), allowMissingColumns=True))
-    counts = events.groupBy("load_date").agg(
-        F.count_if("customer").alias("customers"), F.count_distinct("order_id").alias("orders"),
-        F.count_if(~F.col("rejected")).alias("order_items"), F.count_if("rejected").alias("rejected_lines"),
-        F.max("refused").alias("refused"))
-    return counts.select(
-        "load_date", F.when(F.col("refused"), F.lit("orders_refused")).otherwise(F.lit("loaded")).alias("status"),
-        "customers", "orders", "order_items", (F.col("customers") + F.col("orders") + F.col("order_items")).alias("total_records"),
-        "rejected_lines")
+    unknown = orders.join(held, (F.col("mobile_number") == F.col("phone")) & (F.col("since").isNull() | (F.col("since") <= F.col("load_date"))),
+                          "left_anti")
+    parts = [read_missing_tokens(customer_feed).select("load_date", kept.cast("long").alias("customers")),
+             orders.select("load_date", "order_id", "order_items"),
+             lines.where("rejected").select("load_date", F.lit(1).alias("rejected_lines")),
+             unknown.select("load_date", F.lit(True).alias("refused"))]
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("load_date").agg(
+        F.when(F.max("refused"), "orders_refused").otherwise("loaded").alias("status"), total("customers"),
+        F.count_distinct("order_id").alias("orders"), total("order_items"), total("rejected_lines")).select(
+        "load_date", "status", "customers", "orders", "order_items",
+        (F.col("customers") + F.col("orders") + F.col("order_items")).alias("total_records"), "rejected_lines")
 
 
 def apply_loads(state: StoredTables, customer_feed: DataFrame, order_lines: DataFrame,
                 zone: str = BUSINESS_ZONE) -> LoadResult:
     """Apply every load date present in the two feeds, ascending, to
     ``state``, exactly as a sequence of daily loads would."""
-    days = load_days(state.customers, customer_feed, order_lines, new_run_dir(customer_feed.sparkSession, "days"), zone=zone)
+    path = new_run_dir(order_lines.sparkSession, "typed_lines")
+    return apply_typed(state, customer_feed, store_typed(typed_with_quarantine(order_lines, zone), path))
+
+
+def apply_typed(state: StoredTables, customer_feed: DataFrame, lines: DataFrame) -> LoadResult:
+    """As ``apply_loads``, from stored typed lines."""
+    days = load_days(state.customers, customer_feed, lines)
     return LoadResult(days.merged_into(state), days.log)
 
 
@@ -198,8 +186,7 @@ def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str
     if strict:
         require_valid_lines(lines)
     run_dir = out_dir or new_run_dir(spark, "daily_load")
-    state = StoredTables.read(spark, base_dir)
-    loaded = load_days(state.customers, feed, lines, f"{run_dir}/day")
-    rejected_order_lines(loaded.lines, annotated=True).write.parquet(f"{run_dir}/quarantine")
-    feed_validation_findings(FeedDataset(feed, lines, annotated=loaded.lines)).write.parquet(f"{run_dir}/findings")
-    return write_load(LoadResult(loaded.merged_into(state), loaded.log), run_dir).log.select(*LOG_COLUMNS)
+    typed = store_typed(typed_with_quarantine(lines), f"{run_dir}/lines")
+    rejected_order_lines(typed, annotated=True).write.parquet(f"{run_dir}/quarantine")
+    feed_validation_findings(FeedDataset(feed, lines, annotated=typed)).write.parquet(f"{run_dir}/findings")
+    return write_load(apply_typed(StoredTables.read(spark, base_dir), feed, typed), run_dir).log.select(*LOG_COLUMNS)

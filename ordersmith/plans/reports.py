@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordersmith.config import FEED_AS_OF, LOOKBACK_DAYS, STORED_AS_OF, TOP_N
 from ordersmith.plans import loads
-from ordersmith.operators import merge, profiles, sales
+from ordersmith.operators import merge, people, profiles, sales
 from ordersmith.plans.feed_reports import (
     FeedDataset,
     feed_kpis,
@@ -284,3 +284,12 @@ def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How all daily loads change the monthly revenue of the stored orders."""
     return sales.revenue_restatement(read_table(spark, base_dir, "stored_orders"),
                                      loads.replay_from_folder(spark, base_dir).tables.orders)
+
+
+def unified_customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every person behind the stored and the feed's customer records, with
+    their orders after the whole feed is merged."""
+    columns = ("customer_id", "mobile_number")
+    feeds = FeedDataset.read(spark, base_dir)
+    records = read_table(spark, base_dir, "stored_customers").select(*columns).unionByName(feeds.customers.select(*columns))
+    return people.unified_customers(records, merge.upsert_orders(read_table(spark, base_dir, "stored_orders"), feeds.typed_lines))

@@ -12,8 +12,10 @@ from ordersmith.operators.merge import upsert_customers
 from ordersmith.operators.order_lines import rejected_order_lines
 from ordersmith.plans import loads
 from ordersmith.plans.feed_reports import FeedDataset, feed_kpis
-from ordersmith.sources.tables import StoredTables, read_table
+from ordersmith.sources import feed_files
+from ordersmith.sources.tables import StoredTables, read_table, store_by_day
 from ordersmith.streaming import ingest
+from ordersmith.streaming.tables import StreamedTables
 
 
 def rows(df):
@@ -22,22 +24,35 @@ def rows(df):
     return sorted(plain, key=repr)
 
 
+def same_tables(found, expected):
+    assert rows(loads.final_orders_with_items(found)) == rows(loads.final_orders_with_items(expected))
+    assert rows(found.customers) == rows(expected.customers)
+
+
 @pytest.fixture(scope="module")
 def feeds(spark, data_dir):
-    """The first three load dates of both feeds, after a day without rows."""
+    """The first load dates of both feeds, after a day without rows."""
     base = f"{data_dir}/sf0.001"
     customers, lines = read_table(spark, base, "customer_feed"), read_table(spark, base, "order_lines")
     first = lines.agg(F.min("load_date")).first()[0]
-    days = [first + timedelta(days=n) for n in range(-1, 3)]
+    days = [first + timedelta(days=n) for n in range(-1, 4)]
     window = F.col("load_date").isin(days)
     return StoredTables.read(spark, base), customers.where(window), lines.where(window), days
 
 
-def in_two_runs(spark, folder, days, run):
-    """Announce two days, run, announce the others and run again."""
-    for part in (days[:2], days[2:]):
+def announced_in_two_runs(spark, folder, days, run):
+    """Announce two days, run, announce the others, run again, and once more without new days."""
+    for part in (days[:2], days[2:], []):
         ingest.announce_days(spark, f"{folder}/days", part)
-        result = run(f"{folder}/days", f"{folder}/state", f"{folder}/checkpoint")
+        result = run(f"{folder}/days", f"{folder}/tables", f"{folder}/checkpoint")
+    return result
+
+
+def landed_in_two_runs(spark, folder, lines, days, run):
+    """Store the lines of the later days first, run, then those of the earlier ones, and run again."""
+    for part in (days[3:], days[:3]):
+        store_by_day(lines.where(F.col("load_date").isin(part)), f"{folder}/feed")
+        result = run(spark.readStream.schema(lines.schema).parquet(f"{folder}/feed"), f"{folder}/state", f"{folder}/checkpoint")
     return result
 
 
@@ -45,31 +60,59 @@ def test_each_day_is_a_micro_batch_in_date_order(spark, tmp_path):
     days = [date(2025, 4, d) for d in (3, 1, 2)]
     ingest.announce_days(spark, f"{tmp_path}/days", days)
     seen = []
-    ingest._run(ingest.announced_days(spark, f"{tmp_path}/days"),
-                lambda batch, _: seen.append([r.load_date for r in batch.collect()]), f"{tmp_path}/checkpoint")
+    ingest.run_available(ingest.announced_days(spark, f"{tmp_path}/days"),
+                         lambda batch, _: seen.append([r.load_date for r in batch.collect()]), f"{tmp_path}/checkpoint")
     assert seen == [[day] for day in sorted(days)]
 
 
 def test_order_feed(spark, feeds, tmp_path):
     stored, customers, lines, days = feeds
-    final = in_two_runs(spark, tmp_path, days, lambda d, s, c: ingest.run_order_feed_stream(
-        spark, d, customers, lines, stored, s, c))
-    expected = loads.apply_loads(stored, customers, lines).tables
-    assert rows(loads.final_orders_with_items(final)) == rows(loads.final_orders_with_items(expected))
-    assert rows(final.customers) == rows(expected.customers)
+    final = announced_in_two_runs(spark, tmp_path, days, lambda d, t, c: ingest.run_order_feed_stream(
+        spark, d, customers, lines, stored, t, c))
+    same_tables(final, loads.apply_loads(stored, customers, lines).tables)
+
+
+def test_days_must_be_announced_in_order(spark, feeds, tmp_path):
+    stored, customers, lines, days = feeds
+    with pytest.raises(Exception, match="was announced after"):
+        announced_in_two_runs(spark, tmp_path, [*days[2:4], *days[:1]], lambda d, t, c: ingest.run_order_feed_stream(
+            spark, d, customers, lines, stored, t, c))
+
+
+def test_tables_after_each_batch_equal_daily_loads(spark, feeds, tmp_path):
+    """Merged copies or not, a repeated micro-batch included."""
+    stored, customers, lines, days = feeds
+    tables, expected = StreamedTables(stored, str(tmp_path), merge_every=2), stored
+    for number, day in enumerate(days[1:4]):
+        chosen = F.col("load_date") == F.lit(day)
+        for _ in range(2):
+            tables.add(customers.where(chosen), loads.typed_with_quarantine(lines.where(chosen)), number)
+        expected = loads.apply_loads(expected, customers.where(chosen), lines.where(chosen)).tables
+        same_tables(tables.current(), expected)
+        assert tables.last_day() == day
+
+
+def test_nothing_to_load(spark, feeds, tmp_path):
+    stored, customers, lines, _ = feeds
+    spark.createDataFrame([], "load_date date").write.parquet(f"{tmp_path}/days")
+    final = ingest.run_order_feed_stream(spark, f"{tmp_path}/days", customers, lines, stored, f"{tmp_path}/t", f"{tmp_path}/c")
+    assert rows(final.orders) == rows(stored.orders)
+    store_by_day(lines.where("false"), f"{tmp_path}/feed")
+    nothing = spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/feed")
+    assert ingest.run_monthly_trends_stream(nothing, f"{tmp_path}/s", f"{tmp_path}/c2").count() == 0
+    assert ingest.run_quarantine_stream(nothing, f"{tmp_path}/q", f"{tmp_path}/c3").count() == 0
 
 
 def test_customer_upserts(spark, feeds, tmp_path):
     stored, customers, _, days = feeds
-    final = in_two_runs(spark, tmp_path, days, lambda d, s, c: ingest.run_customer_upsert_stream(
-        spark, d, customers, stored.customers, s, c))
-    assert rows(final) == rows(upsert_customers(stored.customers, clean_customers(customers),
-                                                seq_cols=loads.DAY_ORDER).customers)
+    final = announced_in_two_runs(spark, tmp_path, days, lambda d, t, c: ingest.run_customer_upsert_stream(
+        spark, d, customers, stored.customers, t, c))
+    assert rows(final) == rows(upsert_customers(stored.customers, clean_customers(customers), seq_cols=loads.DAY_ORDER).customers)
 
 
 def test_quarantine(spark, feeds, tmp_path):
     _, _, lines, days = feeds
-    found = in_two_runs(spark, tmp_path, days, lambda d, s, c: ingest.run_quarantine_stream(spark, d, lines, s, c))
+    found = landed_in_two_runs(spark, tmp_path, lines, days, ingest.run_quarantine_stream)
     expected = rejected_order_lines(lines)
     assert rows(found.select(*expected.columns)) == rows(expected)
     assert found.count() > 0
@@ -77,14 +120,43 @@ def test_quarantine(spark, feeds, tmp_path):
 
 def test_monthly_trends(spark, feeds, tmp_path):
     _, customers, lines, days = feeds
-    months = in_two_runs(spark, tmp_path, days, lambda d, s, c: ingest.run_monthly_trends_stream(spark, d, lines, s, c))
+    months = landed_in_two_runs(spark, tmp_path, lines, days, ingest.run_monthly_trends_stream)
     expected = feed_kpis(FeedDataset(customers, lines))["monthly_trends"]
     assert rows(months) == rows(expected.select(*months.columns))
 
 
 def test_regional_revenue(spark, feeds, tmp_path):
     stored, customers, lines, days = feeds
-    regions = in_two_runs(spark, tmp_path, days, lambda d, s, c: ingest.run_regional_revenue_stream(
-        spark, d, lines, stored.customers, s, c))
+    regions = landed_in_two_runs(spark, tmp_path, lines, days, lambda s, state, c: ingest.run_regional_revenue_stream(
+        s, stored.customers, state, c))
     expected = kpis.regional_revenue(stored.customers, FeedDataset(customers, lines).orders)
     assert rows(regions) == rows(expected.select(*regions.columns))
+
+
+# Files made up for the test.
+CUSTOMERS = "customer_id,customer_name,mobile_number,region\nC{0},Name {0},900000000{0},West\n"
+ORDER = ("<order><order_id>O{0}</order_id><mobile_number>900000000{1}</mobile_number><order_date_time>2025-04-0{0}T10:00:00"
+         "</order_date_time><sku_id>S1</sku_id><sku_count>{2}</sku_count><total_amount>{0}.50</total_amount></order>")
+
+
+def test_landed_files_are_loaded_once(spark, tmp_path):
+    landed = {
+        "load_date=2025-04-01": {"customers.csv": CUSTOMERS.format(1), "orders.xml": f"<orders>{ORDER.format(1, 1, 2)}</orders>"},
+        # The second day's orders are refused, as nobody holds the phone. The third has a file that is cut off.
+        "load_date=2025-04-02": {"orders.xml": f"<orders>{ORDER.format(2, 7, 1)}</orders>"},
+        "load_date=2025-04-03": {"customers.csv": CUSTOMERS.format(3), "a.xml": f"<orders>{ORDER.format(3, 3, 4)}{ORDER.format(4, 1, 'x')}</orders>",
+                                 "b.xml": f"<orders>{ORDER.format(5, 1, 1)}"},
+    }
+    for part in (["load_date=2025-04-01"], ["load_date=2025-04-02", "load_date=2025-04-03"], []):
+        for day in part:
+            (tmp_path / "landing" / day).mkdir(parents=True)
+            for name, body in landed[day].items():
+                (tmp_path / "landing" / day / name).write_text(body)
+        final = ingest.run_landed_file_stream(feed_files.stream_landed_files(spark, f"{tmp_path}/landing"), StoredTables.empty(spark),
+                                              f"{tmp_path}/tables", f"{tmp_path}/checkpoint")
+    assert [(r.order_id, r.item_rows, r.units) for r in loads.final_orders_with_items(final).orderBy("order_id").collect()] == [
+        ("O1", 1, 2), ("O3", 1, 4)]
+    assert {r.customer_id for r in final.customers.collect()} == {"C1", "C3"}
+    malformed = spark.read.parquet(f"{tmp_path}/tables/malformed").collect()
+    assert [r.file_name.rsplit("/", 1)[1] for r in malformed] == ["b.xml"]
+    assert spark.read.parquet(f"{tmp_path}/tables/lines").where("rejected = 'true'").count() == 1
