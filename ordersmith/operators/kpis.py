@@ -113,24 +113,22 @@ def regional_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     revenue descending then region. Regions compare exactly."""
     j = customers.select("customer_id", "region", "mobile_number").join(
         _phone_totals(orders), "mobile_number")
-    per_region = j.groupBy("region").agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("n_orders").alias("joined_rows"),
-        F.sum("amount").alias("revenue"),
-        F.max("max_amount").alias("max_amount"),
-    )
-    # Each order has one phone, so distinct orders of a region are the sum
-    # over its distinct phones.
-    orders_per_region = (j.select("region", "mobile_number", "n_orders")
-                         .dropDuplicates(["region", "mobile_number"])
-                         .groupBy("region").agg(F.sum("n_orders").alias("order_count")))
-    return per_region.join(orders_per_region, "region").select(
-        "region",
-        F.col("customer_count").cast("bigint"),
-        F.col("order_count").cast("bigint"),
-        F.col("revenue").cast(DOUBLE).alias("total_revenue"),
-        (F.col("revenue").cast(DOUBLE) / F.col("joined_rows")).alias("avg_order_value"),
-        F.col("max_amount").cast(DOUBLE).alias("max_order_value"),
+    # Each order has one phone, so distinct orders of a region are the sum over
+    # its distinct phones. Every joined row counts once for its customer and
+    # once for its phone, which needs one join for both distinct counts.
+    by_key = j.select("region", "n_orders", "amount", "max_amount", F.explode(F.array(
+        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("key")),
+        F.struct(F.lit("phone").alias("kind"), F.col("mobile_number").alias("key")))).alias("of")).groupBy("region", "of").agg(
+        F.max("n_orders").alias("n_orders"), F.sum("n_orders").alias("joined_rows"),
+        F.sum("amount").alias("amount"), F.max("max_amount").alias("max_amount"))
+    customer, phone = F.col("of.kind") == "customer", F.col("of.kind") == "phone"
+    revenue = F.sum(F.when(customer, F.col("amount"))).cast(DOUBLE)
+    return by_key.groupBy("region").agg(
+        F.count_if(customer & F.col("of.key").isNotNull()).alias("customer_count"),
+        F.sum(F.when(phone, F.col("n_orders"))).alias("order_count"),
+        revenue.alias("total_revenue"),
+        (revenue / F.sum(F.when(customer, F.col("joined_rows")))).alias("avg_order_value"),
+        F.max("max_amount").cast(DOUBLE).alias("max_order_value"),
     ).orderBy(F.desc("total_revenue"), F.asc("region"))
 
 

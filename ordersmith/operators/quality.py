@@ -139,22 +139,28 @@ def region_case_variants(customers: DataFrame) -> DataFrame:
     return folded.join(variants, "folded").select("region", "folded", "rows")
 
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-null ``key`` occurs on more than one row."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")))
-
-
-def _column_violations(df: DataFrame, table: str, columns) -> tuple[DataFrame, list]:
-    exprs, specs = [], []
-    for c in columns:
-        exprs.append(F.count_if(F.col(c).isNull()).alias(f"nn_{c}"))
-        specs.append((f"nn_{c}", table, "not_null", c, "error"))
-        limit = MAX_LENGTHS.get((table, c))
-        if limit is not None:
-            exprs.append(F.count_if(F.char_length(F.col(c)) > limit).alias(f"len_{c}"))
-            specs.append((f"len_{c}", table, "max_length", c, "error"))
-    return df.agg(*exprs), specs
+def _table_violations(df: DataFrame, table: str, columns, key: str | None = None) -> DataFrame:
+    """Findings on the primary key, nulls and text lengths of a table, from one
+    aggregation: rows are counted by key first where there is one."""
+    checks = {("not_null", c): F.col(c).isNull() for c in columns}
+    checks |= {("max_length", c): F.char_length(F.col(c)) > MAX_LENGTHS[table, c] for c in columns if (table, c) in MAX_LENGTHS}
+    names = {rule: "_".join(rule) for rule in checks}
+    counted = [F.count_if(failed).alias(names[rule]) for rule, failed in checks.items()]
+    specs = [(name, table, *rule, "error") for rule, name in names.items()]
+    if key is None:
+        return _finding_frame(df.agg(*counted), specs)
+    per_key = df.groupBy(key).agg(F.count("*").alias("n"), *counted)
+    repeated = F.sum(F.when((F.col("n") > 1) & F.col(key).isNotNull(), F.col("n")))
+    totals = per_key.agg(repeated.alias("primary_key"), *[F.sum(name).alias(name) for name in names.values()])
+    return _finding_frame(totals, [("primary_key", table, "primary_key", key, "error"), *specs])
+
+
+def _without_parent(children: DataFrame, parents: DataFrame, table: str, key: str) -> DataFrame:
+    """Findings on child rows whose non-null key is in no parent row. Children
+    are counted by key first, so that a busy key is one row in the join."""
+    per_key = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    orphans = per_key.join(parents.select(key), key, "left_anti").agg(F.sum("n").alias("n"))
+    return _finding_frame(orphans, [("n", table, "foreign_key", key, "error")])
 
 
 def constraint_audit(customers: DataFrame, orders: DataFrame, items: DataFrame,
@@ -163,26 +169,13 @@ def constraint_audit(customers: DataFrame, orders: DataFrame, items: DataFrame,
     phone, not-null, text length in characters and the two foreign keys
     (order phone to customer, item to order), as error findings. Children
     with a null key are not foreign-key violations."""
-    parts: list[DataFrame] = []
-    keys = [(customers, "customers", "customer_id", "primary_key"),
-            (customers, "customers", "mobile_number", "unique"),
-            (orders, "orders", "order_id", "primary_key")]
-    if item_key:
-        keys.append((items, "order_items", item_key, "primary_key"))
-    for df, table, key, rule in keys:
-        parts.append(_finding_frame(_key_violations(df, key), [("v", table, rule, key, "error")]))
-    item_columns = ([item_key] if item_key else []) + list(ITEM_COLUMNS)
-    for df, table, cols in ((customers, "customers", CUSTOMER_FIELDS),
-                            (orders, "orders", ORDER_COLUMNS),
-                            (items, "order_items", item_columns)):
-        counts, specs = _column_violations(df, table, cols)
-        parts.append(_finding_frame(counts, specs))
-    fk_orders = (orders.where(F.col("mobile_number").isNotNull())
-                 .join(customers.select("mobile_number").distinct(), "mobile_number", "left_anti")
-                 .agg(F.count(F.lit(1)).alias("v")))
-    fk_items = (items.where(F.col("order_id").isNotNull())
-                .join(orders.select("order_id").distinct(), "order_id", "left_anti")
-                .agg(F.count(F.lit(1)).alias("v")))
-    parts.append(_finding_frame(fk_orders, [("v", "orders", "foreign_key", "mobile_number", "error")]))
-    parts.append(_finding_frame(fk_items, [("v", "order_items", "foreign_key", "order_id", "error")]))
-    return reduce(DataFrame.unionByName, parts)
+    phones = customers.where("mobile_number is not null").groupBy("mobile_number").agg(F.count("*").alias("n"))
+    shared = phones.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("n"))
+    return reduce(DataFrame.unionByName, [
+        _table_violations(customers, "customers", CUSTOMER_FIELDS, "customer_id"),
+        _finding_frame(shared, [("n", "customers", "unique", "mobile_number", "error")]),
+        _table_violations(orders, "orders", ORDER_COLUMNS, "order_id"),
+        _table_violations(items, "order_items", [*([item_key] if item_key else []), *ITEM_COLUMNS], item_key),
+        _without_parent(orders, phones, "orders", "mobile_number"),
+        _without_parent(items, orders, "order_items", "order_id"),
+    ])

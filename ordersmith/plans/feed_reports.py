@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,11 @@ from ordersmith.operators.order_lines import (
     localize_order_times,
     quarantine_order_lines,
     rejected_order_lines,
+    store_typed,
     typed_order_lines,
+    typed_with_quarantine,
 )
-from ordersmith.session import new_run_dir
+from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources import feed_files
 from ordersmith.sources.tables import StoredTables, read_table
 
@@ -73,16 +74,14 @@ class FeedDataset:
     def items(self) -> DataFrame:
         return normalize_order_items(self.typed_lines)
 
-    def persist(self) -> FeedDataset:
-        """Keep the parsed feeds for several reports. Lost blocks are
-        recomputed from the lineage, so losing an executor costs time only."""
-        for df in (self.customers, self.typed_lines, self.orders):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.customers, self.typed_lines, self.orders):
-            df.unpersist()
+    def stored(self) -> FeedDataset:
+        """The same feeds, cleaned and typed once and written under the shared
+        folder, for results that need them several times."""
+        path = new_run_dir(self.order_lines.sparkSession, "parsed_feeds")
+        parsed = FeedDataset(self.customer_feed, self.order_lines, self.zone,
+                             store_typed(typed_with_quarantine(self.order_lines, self.zone), path))
+        parsed.customers = cut_lineage(self.customers)
+        return parsed
 
 
 def kpi_results(customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: str,
@@ -173,7 +172,7 @@ def distinct_buyers_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = FeedDataset.read(spark, base_dir)
+    f = FeedDataset.read(spark, base_dir).stored()
     return kpis.monthly_trends(f.orders, f.items, revenue_grain="line")
 
 
@@ -195,7 +194,7 @@ def feed_top_customers(spark: SparkSession, base_dir: str, as_of: str = FEED_AS_
 
 def feed_kpi_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the four feed KPIs, computed as one plan over one parse."""
-    return row_counts(feed_kpis(FeedDataset.read(spark, base_dir)))
+    return row_counts(feed_kpis(FeedDataset.read(spark, base_dir).stored()))
 
 
 def feed_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,12 +202,12 @@ def feed_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = FeedDataset.read(spark, base_dir)
+    f = FeedDataset.read(spark, base_dir).stored()
     return profiles.order_profile(f.orders, f.items)
 
 
 def feed_dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = FeedDataset.read(spark, base_dir)
+    f = FeedDataset.read(spark, base_dir).stored()
     return profiles.dataset_summary(f.customers, f.orders, f.items)
 
 
@@ -217,7 +216,7 @@ def customer_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = FeedDataset.read(spark, base_dir)
+    f = FeedDataset.read(spark, base_dir).stored()
     return quality.validate_orders(f.orders, f.items)
 
 
@@ -238,7 +237,7 @@ def bad_unit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = FeedDataset.read(spark, base_dir)
+    f = FeedDataset.read(spark, base_dir).stored()
     return quality.constraint_audit(f.customers, f.orders, f.items)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators.cleaning import clean_customers
+from ordersmith.operators.order_lines import store_typed, typed_with_quarantine
 from ordersmith.plans import loads
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import new_run_dir
@@ -28,7 +29,7 @@ def load_files(state: StoredTables, files: DataFrame, out_dir: str) -> DataFrame
     file, accepted those that are kept by cleaning or typing, rejected the rest.
     """
     records = feed_files.store_records(files, f"{out_dir}/records")
-    typed = loads.store_typed(loads.typed_with_quarantine(records.lines), f"{out_dir}/lines")
+    typed = store_typed(typed_with_quarantine(records.lines), f"{out_dir}/lines")
     feeds = FeedDataset(records.customers, records.lines, annotated=typed)
     feed_validation_findings(feeds).write.parquet(f"{out_dir}/findings")
     log = loads.write_load(loads.apply_typed(state, records.customers, typed), out_dir).log

@@ -56,18 +56,22 @@ WITH per_phone AS (
 ), j AS (
   SELECT c.customer_id, c.region, c.mobile_number, p.n_orders, p.amount, p.max_amount
   FROM {customers} c JOIN per_phone p ON c.mobile_number = p.mobile_number
-), region_orders AS (
-  SELECT region, SUM(n_orders) AS order_count
-  FROM (SELECT DISTINCT region, mobile_number, n_orders FROM j) GROUP BY region
+), by_key AS (
+  -- Every joined row counts once for its customer and once for its phone.
+  SELECT region, kind, IF(kind = 'phone', mobile_number, customer_id) AS key, MAX(n_orders) AS n_orders,
+         SUM(n_orders) AS joined_rows, SUM(amount) AS amount, MAX(max_amount) AS max_amount
+  FROM j LATERAL VIEW explode(array('customer', 'phone')) kinds AS kind
+  GROUP BY region, kind, IF(kind = 'phone', mobile_number, customer_id)
 )
-SELECT j.region,
-       CAST(COUNT(DISTINCT j.customer_id) AS BIGINT) AS customer_count,
-       CAST(MAX(r.order_count) AS BIGINT) AS order_count,
-       CAST(SUM(j.amount) AS DOUBLE) AS total_revenue,
-       CAST(SUM(j.amount) AS DOUBLE) / SUM(j.n_orders) AS avg_order_value,
-       CAST(MAX(j.max_amount) AS DOUBLE) AS max_order_value
-FROM j JOIN region_orders r ON j.region = r.region
-GROUP BY j.region
+SELECT region,
+       COUNT_IF(kind = 'customer' AND key IS NOT NULL) AS customer_count,
+       SUM(n_orders) FILTER (WHERE kind = 'phone') AS order_count,
+       CAST(SUM(amount) FILTER (WHERE kind = 'phone') AS DOUBLE) AS total_revenue,
+       CAST(SUM(amount) FILTER (WHERE kind = 'phone') AS DOUBLE)
+         / SUM(joined_rows) FILTER (WHERE kind = 'phone') AS avg_order_value,
+       CAST(MAX(max_amount) AS DOUBLE) AS max_order_value
+FROM by_key
+GROUP BY region
 ORDER BY total_revenue DESC, region
 """
 

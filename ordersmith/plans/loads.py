@@ -29,7 +29,7 @@ from ordersmith.operators.merge import (
     replace_order_items,
     upsert_orders,
 )
-from ordersmith.operators.order_lines import annotate_order_lines, rejected_order_lines, require_valid_lines
+from ordersmith.operators.order_lines import rejected_order_lines, require_valid_lines, store_typed, typed_with_quarantine
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
@@ -74,19 +74,6 @@ class LoadedDays:
                             replace_order_items(state.items, accepted, DAY_FILE_ORDER))
 
 
-def typed_with_quarantine(order_lines: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Every order line typed; ``rejected`` tells those that don't parse."""
-    return annotate_order_lines(order_lines, zone).withColumn("rejected", F.col("failed_fields") != "")
-
-
-def store_typed(typed_lines: DataFrame, path: str) -> DataFrame:
-    """Write the lines of ``typed_with_quarantine`` and return them read back,
-    so that no line is parsed again. The rejected ones, the quarantine, get a
-    folder of their own. Replaces what an earlier attempt left at ``path``."""
-    typed_lines.write.mode("overwrite").partitionBy("rejected").parquet(path)
-    return typed_lines.sparkSession.read.schema(typed_lines.schema).parquet(path)
-
-
 def load_days(customer_keys: DataFrame, customer_feed: DataFrame, lines: DataFrame) -> LoadedDays:
     """Work out what the loads of all dates in the two feeds change, given the
     ids and phones of the customers so far. ``lines`` are stored typed lines."""

@@ -88,14 +88,11 @@ def value_diffs(table_side: dict[str, DataFrame], memory_side: dict[str, DataFra
 
 
 def _table_and_memory_sides(spark: SparkSession, base_dir: str, run_dir: str, as_of: str):
-    feeds = FeedDataset.read(spark, base_dir)
-    rebuilt = loads.write_load(
-        loads.apply_loads(StoredTables.empty(spark), feeds.customer_feed, feeds.order_lines),
-        f"{run_dir}/rebuilt")
-    t = rebuilt.tables
-    table_side = kpi_results(t.customers, t.orders, t.items, as_of)
-    memory_side = feed_kpis(feeds, as_of=as_of)
-    return table_side, memory_side
+    """The four KPIs of tables rebuilt from the feeds, and those computed
+    straight from the feeds. Both start from one parse of each feed."""
+    feeds = FeedDataset.read(spark, base_dir).stored()
+    t = loads.write_load(loads.apply_typed(StoredTables.empty(spark), feeds.customer_feed, feeds.annotated_lines), f"{run_dir}/rebuilt").tables
+    return kpi_results(t.customers, t.orders, t.items, as_of), feed_kpis(feeds, as_of=as_of)
 
 
 # Query functions of (session, data folder).
@@ -127,14 +124,10 @@ def table_based_report(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def in_memory_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      as_of: str = FEED_AS_OF) -> DataFrame:
-    """The four KPIs straight from the feeds, published; the parsed feeds
-    are kept for the four results."""
+    """The four KPIs straight from the feeds, published."""
     run_dir = out_dir or new_run_dir(spark, "in_memory_report")
-    feeds = FeedDataset.read(spark, base_dir).persist()
-    try:
-        return publish(feed_kpis(feeds, as_of=as_of), f"{run_dir}/kpis", name_column="kpi")
-    finally:
-        feeds.unpersist()
+    feeds = FeedDataset.read(spark, base_dir).stored()
+    return publish(feed_kpis(feeds, as_of=as_of), f"{run_dir}/kpis", name_column="kpi")
 
 
 def report_from_files(files: DataFrame, out_dir: str, as_of: str | None = None) -> DataFrame:
@@ -191,9 +184,11 @@ def dual_path_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
     returned. A mismatch is reported, not raised."""
     run_dir = out_dir or new_run_dir(spark, "dual_path_report")
     table_side, memory_side = _table_and_memory_sides(spark, base_dir, run_dir, as_of)
-    publish(table_side, f"{run_dir}/table_kpis")
-    publish(memory_side, f"{run_dir}/memory_kpis")
-    reconcile(table_side, memory_side).write.mode("overwrite").parquet(f"{run_dir}/comparison")
+    sides = []
+    for name, results in (("table_kpis", table_side), ("memory_kpis", memory_side)):
+        publish(results, f"{run_dir}/{name}")
+        sides.append({kpi: spark.read.parquet(f"{run_dir}/{name}/{kpi}") for kpi in results})
+    reconcile(*sides).write.mode("overwrite").parquet(f"{run_dir}/comparison")
     return spark.read.parquet(f"{run_dir}/comparison")
 
 
@@ -231,7 +226,7 @@ def feed_validation_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """Run both validators over the whole feeds, write the findings and the
     customer and order profiles, and return the findings. Changes no data."""
     run_dir = out_dir or new_run_dir(spark, "feed_validation")
-    feeds = FeedDataset.read(spark, base_dir)
+    feeds = FeedDataset.read(spark, base_dir).stored()
     feed_validation_findings(feeds).write.mode("overwrite").parquet(f"{run_dir}/findings")
     profiles.customer_profile(feeds.customers).write.mode("overwrite").parquet(f"{run_dir}/customer_profile")
     profiles.order_profile(feeds.orders, feeds.items).write.mode("overwrite").parquet(

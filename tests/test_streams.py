@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordersmith.operators import kpis
 from ordersmith.operators.cleaning import clean_customers
 from ordersmith.operators.merge import upsert_customers
-from ordersmith.operators.order_lines import rejected_order_lines
+from ordersmith.operators.order_lines import rejected_order_lines, typed_with_quarantine
 from ordersmith.plans import loads
 from ordersmith.plans.feed_reports import FeedDataset, feed_kpis
 from ordersmith.sources import feed_files
@@ -86,7 +86,7 @@ def test_tables_after_each_batch_equal_daily_loads(spark, feeds, tmp_path):
     for number, day in enumerate(days[1:4]):
         chosen = F.col("load_date") == F.lit(day)
         for _ in range(2):
-            tables.add(customers.where(chosen), loads.typed_with_quarantine(lines.where(chosen)), number)
+            tables.add(customers.where(chosen), typed_with_quarantine(lines.where(chosen)), number)
         expected = loads.apply_loads(expected, customers.where(chosen), lines.where(chosen)).tables
         same_tables(tables.current(), expected)
         assert tables.last_day() == day
