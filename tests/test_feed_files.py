@@ -3,6 +3,7 @@ below are made up for the test."""
 
 import pytest
 
+from ordersmith.sources import feed_files
 from ordersmith.sources.feed_files import parse_customer_csv, parse_order_xml
 
 CSV_A = ("customer_id,customer_name,mobile_number,region\r\n"
@@ -67,3 +68,18 @@ def test_xml_is_read_whole_or_listed(spark):
     parsed = parse_order_xml(spark.createDataFrame(list({**good, **bad}.items()), "file_name string, body string"))
     assert {r.file_name for r in parsed.malformed.collect()} == set(bad)
     assert {(r.file_name, r.order_id) for r in parsed.lines.collect()} == {("space", "O"), ("after", "O"), ("cdata", "O")}
+
+
+def test_only_line_feeds_end_csv_records():
+    """A byte-order mark is dropped; other carriage returns are text. Made-up file."""
+    body = '\ufeffcustomer_id,customer_name,mobile_number,region\r\nA,Ann\rLee,1,"We\rst\r\nEnd"\nB,\r,2,\r\n'
+    assert feed_files.customer_records(body, "") == [("A", "Ann\rLee", "1", "We\rst\r\nEnd", 2), ("B", "\r", "2", None, 3)]
+
+
+def test_order_tags_are_read_whatever_their_namespaces():
+    order = "<order><order_id> O1 <b>x</b></order_id><order_id>O2</order_id><sku_id/><note><sku_count>9</sku_count></note>{}</order>"
+    row = (" O1 x", None, None, "", None, None, 1)
+    assert feed_files.order_elements(f'<orders xmlns="urn:shop">{order.format("")}</orders>') == [row]
+    assert feed_files.order_elements(f"<orders>{order.format('<x:note>1</x:note>')}</orders>") == [row]
+    assert feed_files.order_elements(f"<other>{order.format('')}</other>") == []
+    assert feed_files.order_elements(f"<orders>{order.format('')}</orders>text") is None
