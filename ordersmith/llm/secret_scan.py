@@ -50,9 +50,15 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def unclaimed_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Long tokens that no span touches."""
-    return [(m.start(), m.end()) for m in _TOKEN.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, _, end in spans)]
+    """Long tokens that none of ``spans``, sorted by start, touches."""
+    free, place, covered = [], 0, 0
+    for m in _TOKEN.finditer(text):
+        while place < len(spans) and spans[place][0] < m.end():
+            covered = max(covered, spans[place][2])
+            place += 1
+        if covered <= m.start():
+            free.append((m.start(), m.end()))
+    return free
 
 
 def _transitions(samples: list[str]) -> np.ndarray:
@@ -66,15 +72,17 @@ def _transitions(samples: list[str]) -> np.ndarray:
 
 def train(samples: list[tuple[str, bool]], seed: int = 5) -> np.ndarray:
     """Log-likelihood ratios of character pairs, random strings against
-    ordinary identifiers, from samples labelled True for random. Strings drawn
-    evenly from common alphabets are added, so that the models also know forms
-    that the samples lack."""
+    ordinary identifiers, from samples labelled True for random. Forms that
+    the samples lack are added: strings drawn evenly from common alphabets to
+    the random ones; rulers, counts, and words joined as in paths to the others."""
     draw = random.Random(seed)
     alphabets = (string.hexdigits[:16], string.hexdigits[:10] + "ABCDEF", string.ascii_letters + string.digits,
                  string.ascii_letters + string.digits + "+/")
     drawn = ["".join(draw.choices(draw.choice(alphabets), k=32)) for _ in range(DRAWN)]
-    return (_transitions([s for s, is_random in samples if is_random] + drawn)
-            - _transitions([s for s, is_random in samples if not is_random]))
+    words = [s for s, is_random in samples if not is_random]
+    joined = [draw.choice("/_=-+").join(draw.choices(words, k=5)) for _ in range(DRAWN)] if words else []
+    plain = [sign * 100 for sign in _SIGNS] + [string.digits * 10]
+    return _transitions([s for s, is_random in samples if is_random] + drawn) - _transitions(words + joined + plain)
 
 
 def ratio(token: str, ratios: np.ndarray) -> float:
@@ -96,7 +104,8 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(0).to_pylist():
             spans = known_secrets(text)
             found += [(text[start:end], True) for start, kind, end in spans if kind]
-            found += [(word, False) for word in re.findall(r"[A-Za-z_]{4,}", text)]
+            # Long tokens without a known form may be either and teach nothing.
+            found += [(word, False) for word in re.findall(r"[A-Za-z_]{4,}", _TOKEN.sub(" ", text))]
         yield pa.RecordBatch.from_arrays(
             [pa.array([s for s, _ in found], pa.string()), pa.array([r for _, r in found], pa.bool_())],
             ["sample", "is_random"])
@@ -105,9 +114,11 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def labelled_samples(docs: DataFrame) -> list[tuple[str, bool]]:
     """Samples from up to SAMPLE_DOCUMENTS texts: values of known form are
     labelled random, other words ordinary. At most SAMPLES distinct ones of
-    each label, taken by their hash."""
-    chosen = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    found = chosen.mapInArrow(_samples, "sample string, is_random boolean").distinct()
+    each label, taken by their hash. Documents are chosen by the hash of their
+    id, so that only ids are compared; those without an id give no samples."""
+    chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    texts = docs.where("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+    found = texts.mapInArrow(_samples, "sample string, is_random boolean").distinct()
     return [
         (row[0], label) for label in (True, False)
         for row in found.where(F.col("is_random") == label).orderBy(F.xxhash64("sample")).limit(SAMPLES).collect()]
@@ -158,9 +169,12 @@ def redact(docs: DataFrame, mark: str = "[secret]", samples: list[tuple[str, boo
 
         return texts.map(clean)
 
-    cleaned = docs.withColumn("_cleaned", without_secrets("text"))
-    columns = {"text": F.col("_cleaned")}
+    name = "cleaned"
+    while name in docs.columns:
+        name += "_"
+    cleaned = docs.withColumn(name, without_secrets("text"))
+    columns = {"text": F.col(name)}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_cleaned") == F.col("text"), F.col("n_chars")).otherwise(
-            F.length("_cleaned").cast(docs.schema["n_chars"].dataType))
+        columns["n_chars"] = F.when(F.col(name) == F.col("text"), F.col("n_chars")).otherwise(
+            F.length(name).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
