@@ -4,7 +4,9 @@ Texts are compared by their sets of word shingles. Equal sets are one node
 from the start, so exact copies cost one aggregation. MinHash minima in bands
 propose candidates; two low bits of every minimum, packed in 64-bit words,
 estimate their similarity by bit counts, corrected for minima that agree by
-chance; what remains is confirmed on the full sets.
+chance. A parity sketch then bounds how much two sets differ, which rules out
+pairs that are only almost similar enough; what remains is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ MINIMA = 512
 WORDS = MINIMA // 64
 # Two kept bits of unequal minima agree with probability 1/4.
 CHANCE = 0.25
+# Bits of a parity sketch: bit i tells whether an odd number of shingles fall on i.
+PARITIES = 1024
 # How many standard deviations an estimate may fall below the wanted
 # similarity: fewer than one pair in 30,000 falls further.
 DEVIATIONS = 4
@@ -39,26 +43,32 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    return _packed(np.bincount((shingles >> np.uint64(20) & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES) & 1)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     orders = Permutations(MINIMA)
     one = np.uint32(1)
     for batch in batches:
-        sizes, keys, bands, planes = [], [], [], []
+        sizes, keys, bands, planes, parities = [], [], [], [], []
         for text in batch.column(1).cast(pa.binary()):
             shingles = shingle_set(text.as_py(), width)
             sizes.append(len(shingles))
             if not len(shingles):
-                keys.append(None), bands.append(None), planes.append(None)
+                keys.append(None), bands.append(None), planes.append(None), parities.append(None)
                 continue
             minima = orders.minima(shingles)
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             bands.append(np.array([xxhash.xxh3_64_intdigest(row.tobytes(), seed=band)
                                    for band, row in enumerate(minima[: BANDS * ROWS].reshape(BANDS, ROWS))], np.uint64).view(np.int64))
             planes.append(np.concatenate([_packed(minima >> np.uint32(8) & one), _packed(minima >> np.uint32(9) & one)]))
+            parities.append(_parities(shingles))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "bands", "planes"])
+             pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64())),
+             pa.array(parities, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_key", "bands", "planes", "parities"])
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -75,6 +85,13 @@ def least_estimate(similarity: float) -> float:
     return similarity - DEVIATIONS * sqrt(agreeing * (1 - agreeing) / MINIMA) / (1 - CHANCE)
 
 
+def least_difference(a: Column, b: Column) -> Column:
+    """A number of shingles that only one of two sets has, at least: a shingle
+    of both changes no parity between them, any other at most one."""
+    unequal = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(unequal, F.lit(0), lambda total, bits: total + bits)
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough. Rows come sorted by the first
     text's id, whose set is kept while it repeats."""
@@ -113,12 +130,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .mapInArrow(lambda batches: _signatures(batches, width),
-                    "doc_id long, n_shingles long, set_key binary, bands array<long>, planes array<long>"),
+                    "doc_id long, n_shingles long, set_key binary, bands array<long>, planes array<long>, parities array<long>"),
         "signatures")
     sets = stored(
         signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
             F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"),
-            F.first("bands").alias("bands"), F.first("planes").alias("planes")),
+            F.first("bands").alias("bands"), F.first("planes").alias("planes"), F.first("parities").alias("parities")),
         "shingle_sets")
 
     groups = _groups(docs, sets, width, percent)
@@ -141,13 +158,15 @@ def _groups(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
         .where("text is not null").join(weights.select("node"), "node", "left_semi"),
         "candidate_texts")
-    planes = stored(sets.select("node", "size", "bands", "planes").join(weights.select("node"), "node", "left_semi"), "signatures")
+    planes = stored(sets.select("node", "size", "bands", "planes", "parities").join(weights.select("node"), "node", "left_semi"), "signatures")
 
     best_first = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
     # Sets of too unequal sizes can't be similar enough.
     likely = (
         (100 * F.least("m.size", "h.size") >= percent * F.greatest("m.size", "h.size"))
-        & (estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= least_estimate(percent / 100)))
+        & (estimated_similarity(F.col("m.planes"), F.col("h.planes")) >= least_estimate(percent / 100))
+        & ((100 + percent) * least_difference(F.col("m.parities"), F.col("h.parities"))
+           <= (100 - percent) * (F.col("m.size") + F.col("h.size"))))
     # Of the bands that two texts share, only the first compares them: there
     # they stay open until they are compared or in one group.
     earlier = lambda side: F.slice(F.col(f"{side}.bands"), F.lit(1), F.col("m.place"))
