@@ -54,7 +54,7 @@ class ItemIndex:
     def build(cls, items: list[tuple[int, str]], width: int, least_share: float) -> ItemIndex:
         index = cls()
         for place, (_, text) in enumerate(items):
-            if len(text.split()) < width:
+            if len(text.encode().split()) < width:
                 continue
             sequence = shingle_sequence(text.encode(), width)
             index.shingles[place] = distinct = shingle_set(text.encode(), width)
@@ -78,23 +78,27 @@ class ItemIndex:
 
     def candidates(self, sequences: list[np.ndarray]) -> list[set[int]]:
         """For each text, the items that share a minimum with a window of
-        their class. Texts are laid end to end and worked on together; long
-        ones in pieces that overlap by a window of the largest class."""
+        their class. Texts of like length are laid end to end and worked on
+        together, so that long items cost short texts nothing; long texts are
+        cut into pieces that overlap by a window of the largest class."""
         found: list[set[int]] = [set() for _ in sequences]
-        span = 2 * max(self.minima, default=SMALLEST)
-        pieces, owners, total = [], [], 0
-        for owner, sequence in enumerate(sequences):
+        largest = 2 * max(self.minima, default=SMALLEST)
+        waiting: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+        totals: dict[int, int] = defaultdict(int)
+        for owner, sequence in enumerate(sequences if self.minima else []):
+            span = SMALLEST
+            while span < min(len(sequence), largest):
+                span *= 2
             for start in range(0, len(sequence), AT_ONCE):
                 values = (sequence[start : start + AT_ONCE + span] >> np.uint64(32)).astype(np.uint32)
-                # Whole windows of every class, so that none runs into the next text.
-                pieces.append(np.append(values, np.full(-len(values) % span, values[-1], np.uint32)))
-                owners.append(np.full(len(pieces[-1]) // SMALLEST, owner))
-                total += len(pieces[-1])
-                if total > AT_ONCE:
-                    self._search(np.concatenate(pieces), np.concatenate(owners), found)
-                    pieces, owners, total = [], [], 0
-        if pieces:
-            self._search(np.concatenate(pieces), np.concatenate(owners), found)
+                # Whole windows of every class, so that each text starts a new one.
+                waiting[span].append((owner, np.append(values, np.full(-len(values) % span, values[-1], np.uint32))))
+                totals[span] += len(waiting[span][-1][1])
+                if totals[span] > AT_ONCE:
+                    self._search(waiting.pop(span), span, found)
+                    totals[span] = 0
+        for span, pieces in waiting.items():
+            self._search(pieces, span, found)
         if self.short:
             wanted = np.fromiter(self.short, np.uint64, len(self.short))
             for owner, sequence in enumerate(sequences):
@@ -102,24 +106,26 @@ class ItemIndex:
                     found[owner].update(self.short[value])
         return found
 
-    def _search(self, values: np.ndarray, owners: np.ndarray, found: list[set[int]]) -> None:
-        columns = np.ascontiguousarray(values.reshape(-1, SMALLEST).T)
+    def _search(self, pieces: list[tuple[int, np.ndarray]], span: int, found: list[set[int]]) -> None:
+        """Look up the windows of ``pieces``, (owner, values) of multiples of
+        ``span`` values. For classes whose windows are longer, a span is one window."""
+        owners = np.concatenate([np.full(len(values) // SMALLEST, owner) for owner, values in pieces])
+        columns = np.ascontiguousarray(np.concatenate([values for _, values in pieces]).reshape(-1, SMALLEST).T)
         least = np.empty((MINIMA, columns.shape[1]), np.uint32)
         for k in range(MINIMA):
             (columns * self.orders.factors[k] + self.orders.offsets[k]).min(axis=0, out=least[k])
-        size = SMALLEST
-        while size <= max(self.minima, default=0):
-            if size in self.minima:
-                places = self.minima[size]
-                windows = np.minimum(least[:, :-1], least[:, 1:])
-                rows, at = np.nonzero(self.sieves[size][windows >> np.uint32(12)])
-                texts = owners[at * (size // SMALLEST)]
-                for value, text in zip(windows[rows, at].tolist(), texts.tolist(), strict=True):
-                    if value in places:
-                        found[text].update(places[value])
-            if size < max(self.minima):
+        covered = SMALLEST
+        for size in sorted(self.minima):
+            while covered < min(size, span):
                 least = np.minimum(least[:, ::2], least[:, 1::2])
-            size *= 2
+                covered *= 2
+            places = self.minima[size]
+            windows = least if covered == span else np.minimum(least[:, :-1], least[:, 1:])
+            rows, at = np.nonzero(self.sieves[size][windows >> np.uint32(12)])
+            texts = owners[at * (covered // SMALLEST)]
+            for value, text in zip(windows[rows, at].tolist(), texts.tolist(), strict=True):
+                if value in places:
+                    found[text].update(places[value])
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], index: ItemIndex, items: list[int], width: int,
@@ -151,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_shar
     runs of ``width`` words that the document has, for each pair where it is
     ``least_share`` or more and the item stands in one stretch of the text.
     Null and blank texts, and items of fewer than ``width`` words, match
-    nothing; repeated rows and items repeat their matches; an empty table on
+    nothing (``unsearched_items`` lists them); repeated rows and items repeat their matches; an empty table on
     either side gives no rows; other columns are ignored.
 
     Documents are read once for each block of items and never shuffled. A
@@ -178,6 +184,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_shar
     return reduce(DataFrame.unionByName, found)
 
 
+def unsearched_items(benchmark: DataFrame, width: int = 5) -> DataFrame:
+    """The rows of ``benchmark`` that ``find_leaks`` can't look for, as their
+    texts are null or have fewer than ``width`` words."""
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
+    return benchmark.where(F.coalesce(words < width, F.lit(True)))
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_share: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item. Rows without a doc_id stay."""
     leaked = find_leaks(docs.where("doc_id is not null"), benchmark, width, least_share).select("doc_id").distinct()
