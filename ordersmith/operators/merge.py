@@ -75,14 +75,13 @@ def _greedy_inserts(candidates: DataFrame) -> tuple[DataFrame, int]:
     return reduce(DataFrame.unionByName, parts, candidates.limit(0)), len(parts)
 
 
-def customer_changes(keys: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) -> tuple[DataFrame, int]:
-    """What the cleaned rows of ``batch`` change in a customer table whose ids
-    and phones are ``keys``, and the matching rounds taken.
+def customer_targets(keys: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) -> tuple[DataFrame, int]:
+    """The cleaned rows of ``batch``, each with the customer it changes, for a
+    customer table whose ids and phones are ``keys``; and the matching rounds taken.
 
-    One row per changed customer: customer_id, the name and region it ends
-    with, and for an inserted one its mobile_number and the sequence columns of
-    the inserting row (``claim``); both are null for the others. Copies of a
-    row change nothing more than the row does."""
+    Adds to the customer fields ``seq`` (the sequence columns), ``target`` (the
+    customer's id) and ``inserts`` (whether the row, or a copy of it, adds that
+    customer)."""
     ids = keys.select("customer_id", F.lit(True).alias("held"))
     # A phone held twice in the stored table goes to its smallest id.
     owners = keys.groupBy("mobile_number").agg(F.min("customer_id").alias("owner"))
@@ -104,9 +103,21 @@ def customer_changes(keys: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) ->
         inserts = F.col("id_seq") == F.col("seq")
         id_held = F.col("held").isNotNull() | F.coalesce(F.col("id_seq") <= F.col("seq"), F.lit(False))
         target = F.when(id_held, F.col("customer_id")).otherwise(F.coalesce("owner", "new_owner"))
-    changes = rows.groupBy(target.alias("customer_id")).agg(
+    return rows.select(*CUSTOMER_FIELDS, "seq", target.alias("target"), inserts.alias("inserts")), rounds
+
+
+def customer_changes(keys: DataFrame, batch: DataFrame, seq_cols=FILE_ORDER) -> tuple[DataFrame, int]:
+    """What the cleaned rows of ``batch`` change in a customer table whose ids
+    and phones are ``keys``, and the matching rounds taken.
+
+    One row per changed customer: customer_id, the name and region it ends
+    with, and for an inserted one its mobile_number and the sequence columns of
+    the inserting row (``claim``); both are null for the others. Copies of a
+    row change nothing more than the row does."""
+    rows, rounds = customer_targets(keys, batch, seq_cols)
+    changes = rows.groupBy(F.col("target").alias("customer_id")).agg(
         F.max_by(F.struct("customer_name", "region"), "seq").alias("last"),
-        F.min(F.when(inserts, F.struct("seq", "mobile_number"))).alias("claim"))
+        F.min(F.when(F.col("inserts"), F.struct("seq", "mobile_number"))).alias("claim"))
     return changes.select("customer_id", "last.customer_name", F.col("claim.mobile_number").alias("mobile_number"), "last.region",
                           F.col("claim.seq").alias("claim")), rounds
 

@@ -38,6 +38,7 @@ DAY_ORDER = ("load_date", "file_name", "line_no")
 DAY_FILE_ORDER = ("load_date", "file_name")
 LOG_COLUMNS = ("load_date", "status", "customers", "orders", "order_items", "total_records",
                "rejected_lines")
+FINAL_COLUMNS = ("mobile_number", "order_date_time", "total_amount", "item_rows", "units")
 
 
 @dataclass(frozen=True)
@@ -177,3 +178,47 @@ def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str
     rejected_order_lines(typed, annotated=True).write.parquet(f"{run_dir}/quarantine")
     feed_validation_findings(FeedDataset(feed, lines, annotated=typed)).write.parquet(f"{run_dir}/findings")
     return write_load(apply_typed(StoredTables.read(spark, base_dir), feed, typed), run_dir).log.select(*LOG_COLUMNS)
+
+
+def recover_refused_orders(state: StoredTables, customer_feed: DataFrame, order_lines: DataFrame, out_dir: str,
+                           earlier: DataFrame | None = None) -> DataFrame:
+    """Load all dates of the feeds, but refuse single orders instead of whole days.
+
+    What a file says about an order is held back while no customer has its
+    phone. Phones are never given up, so what can be loaded by the last date is
+    what has a customer then. Writes under ``out_dir``, which must hold no
+    earlier load: the merged ``tables``, the rejected lines (``quarantine``), and
+    ``waiting``, all lines of the orders of which something is held back. Pass
+    these as ``earlier`` to a later load, which then decides again.
+
+    Returns every order of the tables and the feed with its item totals and its
+    status, loaded or waiting."""
+    spark = order_lines.sparkSession
+    typed = store_typed(typed_with_quarantine(order_lines), f"{out_dir}/lines")
+    rejected_order_lines(typed, annotated=True).write.parquet(f"{out_dir}/quarantine")
+    valid = typed.where("not rejected")
+    if earlier is not None:
+        valid = valid.unionByName(earlier.select(*valid.columns))
+    changes, _ = customer_changes(state.customers, clean_customers(customer_feed), DAY_ORDER)
+    customers = cut_lineage(apply_customer_changes(state.customers, changes))
+
+    headers = valid.groupBy("file_name", "order_id").agg(F.min_by("mobile_number", "line_no").alias("mobile_number"))
+    held_back = cut_lineage(headers.join(customers, "mobile_number", "left_anti").select("file_name", "order_id"))
+    accepted = valid.join(held_back, ["file_name", "order_id"], "left_anti")
+    StoredTables(customers, upsert_orders(state.orders, accepted, DAY_FILE_ORDER),
+                 replace_order_items(state.items, accepted, DAY_FILE_ORDER)).write(f"{out_dir}/tables")
+    valid.join(held_back.select("order_id").distinct(), "order_id", "left_semi").write.parquet(f"{out_dir}/waiting")
+
+    tables = StoredTables.read_published(spark, f"{out_dir}/tables")
+    unknown = spark.read.parquet(f"{out_dir}/waiting").join(tables.orders, "order_id", "left_anti")
+    nothing = StoredTables.empty(spark)
+    waiting = StoredTables(customers, upsert_orders(nothing.orders, unknown, DAY_FILE_ORDER),
+                           replace_order_items(nothing.items, unknown, DAY_FILE_ORDER))
+    with_status = lambda found, status: final_orders_with_items(found).select("order_id", F.lit(status).alias("status"), *FINAL_COLUMNS)
+    return with_status(tables, "loaded").unionByName(with_status(waiting, "waiting"))
+
+
+def recover_from_folder(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As ``recover_refused_orders``, for the stored tables and feeds of a folder."""
+    return recover_refused_orders(StoredTables.read(spark, base_dir), read_table(spark, base_dir, "customer_feed"),
+                                  read_table(spark, base_dir, "order_lines"), out_dir or new_run_dir(spark, "recovered"))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordersmith.config import FEED_AS_OF, LOOKBACK_DAYS, STORED_AS_OF, TOP_N
 from ordersmith.plans import loads
-from ordersmith.operators import merge, people, profiles, sales
+from ordersmith.operators import forecast, merge, people, profiles, purchases, region_history, sales
 from ordersmith.plans.feed_reports import (
     FeedDataset,
     feed_kpis,
@@ -288,3 +288,27 @@ def unified_customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds = FeedDataset.read(spark, base_dir)
     records = read_table(spark, base_dir, "stored_customers").select(*columns).unionByName(feeds.customers.select(*columns))
     return people.unified_customers(records, merge.upsert_orders(read_table(spark, base_dir, "stored_orders"), feeds.typed_lines))
+
+
+def double_entered_orders(spark: SparkSession, base_dir: str, hours: int = 24) -> DataFrame:
+    """Merged orders that enter a purchase again within ``hours``."""
+    return purchases.double_entered_orders(merged_orders(spark, base_dir), merged_items(spark, base_dir), hours)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which products share orders, over all merged items."""
+    return purchases.products_bought_together(merged_items(spark, base_dir))
+
+
+def reorder_forecast(spark: SparkSession, base_dir: str, as_of: str = "2025-06-01 00:00:00", days: int = 7) -> DataFrame:
+    """Who is likely to order in the ``days`` after ``as_of``, and who did."""
+    return forecast.reorder_forecast(merged_orders(spark, base_dir), as_of, days)
+
+
+def regional_revenue_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly revenue by the customers' regions then and now. Writes the
+    history of regions to ``out_dir``."""
+    out = out_dir or new_run_dir(spark, "region_history")
+    region_history.region_history(read_table(spark, base_dir, "stored_customers"), FeedDataset.read(spark, base_dir).customers,
+                                  loads.DAY_ORDER).write.parquet(out)
+    return region_history.revenue_by_region_history(spark.read.parquet(out), merged_orders(spark, base_dir))
