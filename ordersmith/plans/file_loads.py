@@ -20,8 +20,8 @@ def load_files(state: StoredTables, files: DataFrame, out_dir: str) -> DataFrame
 
     Under ``out_dir``, a new folder, are then the merged ``tables`` and the
     ``load_log``; the parsed ``records`` with the names of the ``malformed``
-    order files; the typed ``lines``, of which the folder ``rejected=true`` is
-    the quarantine; and the ``findings`` of both validators.
+    order files; the typed ``lines`` and the rejected ones (``quarantine``); and
+    the ``findings`` of both validators.
 
     Returns a row per file: status is 'malformed' for an order file that is not
     well-formed XML, which gives no records; 'refused' for the other order files
@@ -29,7 +29,7 @@ def load_files(state: StoredTables, files: DataFrame, out_dir: str) -> DataFrame
     file, accepted those that are kept by cleaning or typing, rejected the rest.
     """
     records = feed_files.store_records(files, f"{out_dir}/records")
-    typed = store_typed(typed_with_quarantine(records.lines), f"{out_dir}/lines")
+    typed = store_typed(typed_with_quarantine(records.lines), out_dir)
     feeds = FeedDataset(records.customers, records.lines, annotated=typed)
     feed_validation_findings(feeds).write.parquet(f"{out_dir}/findings")
     log = loads.write_load(loads.apply_typed(state, records.customers, typed), out_dir).log

@@ -29,7 +29,7 @@ from ordersmith.operators.merge import (
     replace_order_items,
     upsert_orders,
 )
-from ordersmith.operators.order_lines import rejected_order_lines, require_valid_lines, store_typed, typed_with_quarantine
+from ordersmith.operators.order_lines import require_valid_lines, store_typed, typed_with_quarantine
 from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
@@ -174,8 +174,7 @@ def daily_load(spark: SparkSession, base_dir: str, load_date=None, out_dir: str
     if strict:
         require_valid_lines(lines)
     run_dir = out_dir or new_run_dir(spark, "daily_load")
-    typed = store_typed(typed_with_quarantine(lines), f"{run_dir}/lines")
-    rejected_order_lines(typed, annotated=True).write.parquet(f"{run_dir}/quarantine")
+    typed = store_typed(typed_with_quarantine(lines), run_dir)
     feed_validation_findings(FeedDataset(feed, lines, annotated=typed)).write.parquet(f"{run_dir}/findings")
     return write_load(apply_typed(StoredTables.read(spark, base_dir), feed, typed), run_dir).log.select(*LOG_COLUMNS)
 
@@ -194,8 +193,7 @@ def recover_refused_orders(state: StoredTables, customer_feed: DataFrame, order_
     Returns every order of the tables and the feed with its item totals and its
     status, loaded or waiting."""
     spark = order_lines.sparkSession
-    typed = store_typed(typed_with_quarantine(order_lines), f"{out_dir}/lines")
-    rejected_order_lines(typed, annotated=True).write.parquet(f"{out_dir}/quarantine")
+    typed = store_typed(typed_with_quarantine(order_lines), out_dir)
     valid = typed.where("not rejected")
     if earlier is not None:
         valid = valid.unionByName(earlier.select(*valid.columns))

@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.operators.order_lines import store_typed, typed_with_quarantine
+from ordersmith.operators.order_lines import typed_with_quarantine
 from ordersmith.plans import loads
 from ordersmith.sources.feed_files import CUSTOMER_SCHEMA, ORDER_LINE_SCHEMA
 from ordersmith.sources.tables import StoredTables
@@ -45,7 +45,7 @@ class StreamedTables:
         lines as ``typed_with_quarantine`` gives them."""
         self.schemas = {name: feed.schema.add("batch", "long") for name, feed in zip(FEEDS, (customer_feed, typed_lines), strict=True)}
         customer_feed.write.mode("overwrite").parquet(f"{self.root}/customers/batch={batch_id}")
-        store_typed(typed_lines, f"{self.root}/lines/batch={batch_id}")
+        typed_lines.write.mode("overwrite").partitionBy("rejected").parquet(f"{self.root}/lines/batch={batch_id}")
         if batch_id >= 0 and (batch_id + 1) % self.merge_every == 0:
             loads.write_load(self._loaded(batch_id + 1 - self.merge_every, batch_id + 1), f"{self.root}/merged/{batch_id + 1}")
 
