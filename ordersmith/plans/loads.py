@@ -34,6 +34,8 @@ from ordersmith.plans.feed_reports import FeedDataset, feed_validation_findings
 from ordersmith.session import cut_lineage, new_run_dir
 from ordersmith.sources.tables import StoredTables, read_table
 
+# Order lines that one task reduces to orders.
+LINES_PER_PART = 200_000
 DAY_ORDER = ("load_date", "file_name", "line_no")
 DAY_FILE_ORDER = ("load_date", "file_name")
 LOG_COLUMNS = ("load_date", "status", "customers", "orders", "order_items", "total_records",
@@ -87,18 +89,21 @@ def _load_log(customer_feed: DataFrame, lines: DataFrame, customer_keys: DataFra
     """A row for each load date. Its orders are refused if one has a phone that
     no customer holds after the date's customer merge."""
     kept = F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull()
-    orders = lines.where("not rejected").groupBy("load_date", "file_name", "order_id").agg(
+    # As many parts as the lines need, so that no task sorts more of them when there are more.
+    order = ("load_date", "file_name", "order_id")
+    parts = lines.count() // LINES_PER_PART + 1
+    orders = lines.where("not rejected").select(*order, "mobile_number", "line_no").repartition(parts, *order).groupBy(*order).agg(
         F.min_by("mobile_number", "line_no").alias("mobile_number"), F.count("*").alias("order_items"))
     held = customer_keys.select(F.col("mobile_number").alias("phone"), F.lit(None).cast("date").alias("since")).unionByName(
         changes.where("mobile_number is not null").select(F.col("mobile_number").alias("phone"), F.col("claim.load_date").alias("since")))
     unknown = orders.join(held, (F.col("mobile_number") == F.col("phone")) & (F.col("since").isNull() | (F.col("since") <= F.col("load_date"))),
                           "left_anti")
-    parts = [read_missing_tokens(customer_feed).select("load_date", kept.cast("long").alias("customers")),
+    counted = [read_missing_tokens(customer_feed).select("load_date", kept.cast("long").alias("customers")),
              orders.select("load_date", "order_id", "order_items"),
              lines.where("rejected").select("load_date", F.lit(1).alias("rejected_lines")),
              unknown.select("load_date", F.lit(True).alias("refused"))]
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("load_date").agg(
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted).groupBy("load_date").agg(
         F.when(F.max("refused"), "orders_refused").otherwise("loaded").alias("status"), total("customers"),
         F.count_distinct("order_id").alias("orders"), total("order_items"), total("rejected_lines")).select(
         "load_date", "status", "customers", "orders", "order_items",

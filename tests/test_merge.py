@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.operators.merge import replace_order_items, upsert_customers, upsert_orders
-from ordersmith.operators.order_lines import RejectedLinesError, annotate_order_lines
+from ordersmith.operators.order_lines import RejectedLinesError, annotate_order_lines, typed_with_quarantine
 from ordersmith.plans import loads
 from ordersmith.sources.tables import StoredTables, read_table
 
@@ -119,3 +119,14 @@ def test_daily_load_quarantines_and_validates(spark, data_dir, scratch):
     with pytest.raises(RejectedLinesError):
         loads.daily_load(spark, base, day, out_dir=f"{scratch}/strict-day", strict=True)
     assert not os.path.exists(f"{scratch}/strict-day")
+
+
+def test_load_log_deals_lines_to_more_tasks_as_they_grow(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    written, cut_lineage = [], loads.cut_lineage
+    monkeypatch.setattr(loads, "cut_lineage", lambda df: written.append(df) or cut_lineage(df))
+    monkeypatch.setattr(loads, "LINES_PER_PART", 100)
+    lines = typed_with_quarantine(read_table(spark, base, "order_lines"))
+    loads.load_days(read_table(spark, base, "stored_customers"), read_table(spark, base, "customer_feed"), lines)
+    plan = written[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {lines.count() // 100 + 1}" in plan and "RepartitionByExpression" in plan
