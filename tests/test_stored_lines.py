@@ -3,9 +3,14 @@
 from pyspark.sql import functions as F
 
 from ordersmith.operators import order_lines
+from ordersmith.operators.feed_checks import conflicting_order_headers
 from ordersmith.sources.tables import read_table
 
 
+def executed(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_hold_a_bounded_number_of_lines(spark, data_dir, scratch, monkeypatch):
     monkeypatch.setattr(order_lines, "LINES_PER_FILE", 1000)
     lines = read_table(spark, f"{data_dir}/sf0.001", "order_lines")
@@ -14,3 +19,13 @@ def test_files_hold_a_bounded_number_of_lines(spark, data_dir, scratch, monkeypa
     assert typed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 1000
     rejected = spark.read.parquet(f"{scratch}/stored_lines/quarantine")
     assert sorted(rejected.collect()) == sorted(order_lines.rejected_order_lines(lines).collect())
+
+
+def test_header_conflicts_need_no_copies_of_the_lines(spark):
+    lines = spark.createDataFrame(
+        [("f", "1", "a", "2025-01-01", 5, 2), ("f", "1", "b", "2025-01-01", 7, 1), ("f", "1", "b", "2025-01-01", 7, 3),
+         ("f", "2", "a", "2025-01-01", 5, 4), ("f", "2", "a", "2025-01-01", 5, 5)],
+        "file_name string, order_id string, mobile_number string, order_date_time string, total_amount int, line_no int")
+    found = conflicting_order_headers(lines)
+    assert [tuple(r) for r in found.collect()] == [("f", "1", 3, 2, 1, 2, 7)]
+    assert "Expand" not in executed(found)
