@@ -244,22 +244,25 @@ def merged_customers(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return spark.read.parquet(out)
 
 
-def merged_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def merged_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  feeds: FeedDataset | None = None) -> DataFrame:
     """The stored orders after merging the valid lines of the whole order
-    feed, written to a new location."""
+    feed, written to a new location. ``feeds`` gives the feeds as parsed before."""
+    feeds = feeds or FeedDataset.read(spark, base_dir).stored()
     out = out_dir or new_run_dir(spark, "merged_orders")
-    merged = merge.upsert_orders(read_table(spark, base_dir, "stored_orders"),
-                                 FeedDataset.read(spark, base_dir).typed_lines)
+    merged = merge.upsert_orders(read_table(spark, base_dir, "stored_orders"), feeds.typed_lines)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def merged_items(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def merged_items(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 feeds: FeedDataset | None = None) -> DataFrame:
     """The stored items after replacing every fed order's items with its
-    lines from its latest file, written to a new location."""
+    lines from its latest file, written to a new location. ``feeds`` gives the
+    feeds as parsed before."""
+    feeds = feeds or FeedDataset.read(spark, base_dir).stored()
     out = out_dir or new_run_dir(spark, "merged_items")
-    merged = merge.replace_order_items(read_table(spark, base_dir, "stored_order_items"),
-                                       FeedDataset.read(spark, base_dir).typed_lines)
+    merged = merge.replace_order_items(read_table(spark, base_dir, "stored_order_items"), feeds.typed_lines)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -271,8 +274,9 @@ def buyer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sku_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which products sell in which region, over all merged tables."""
-    return sales.sku_sales_by_region(
-        merged_customers(spark, base_dir), merged_orders(spark, base_dir), merged_items(spark, base_dir))
+    feeds = FeedDataset.read(spark, base_dir).stored()
+    return sales.sku_sales_by_region(merged_customers(spark, base_dir), merged_orders(spark, base_dir, feeds=feeds),
+                                     merged_items(spark, base_dir, feeds=feeds))
 
 
 def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +296,9 @@ def unified_customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def double_entered_orders(spark: SparkSession, base_dir: str, hours: int = 24) -> DataFrame:
     """Merged orders that enter a purchase again within ``hours``."""
-    return purchases.double_entered_orders(merged_orders(spark, base_dir), merged_items(spark, base_dir), hours)
+    feeds = FeedDataset.read(spark, base_dir).stored()
+    return purchases.double_entered_orders(merged_orders(spark, base_dir, feeds=feeds),
+                                           merged_items(spark, base_dir, feeds=feeds), hours)
 
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:

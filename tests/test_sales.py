@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from ordersmith.operators import sales
-from ordersmith.plans import reports
+from ordersmith.plans import feed_reports, reports
 
 ORDERS = "order_id string, mobile_number string, order_date_time string, total_amount decimal(18,2)"
 
@@ -48,3 +48,12 @@ def test_over_a_folder(spark, data_dir):
     assert reports.sku_sales_by_region(spark, base).count() > 0
     for r in reports.revenue_restatement(spark, base).collect():
         assert r.orders_after == r.orders_before + r.added_orders + r.moved_in - r.moved_out
+
+
+def test_lines_are_typed_once(spark, data_dir, monkeypatch):
+    typings = []
+    for name in ("annotate_order_lines", "typed_with_quarantine"):
+        typing = getattr(feed_reports, name)
+        monkeypatch.setattr(feed_reports, name, lambda *args, typing=typing: typings.append(1) or typing(*args))
+    reports.sku_sales_by_region(spark, f"{data_dir}/sf0.001")
+    assert len(typings) == 1
