@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators import order_lines
 from ordersmith.operators.feed_checks import conflicting_order_headers
+from ordersmith.sources import tables
 from ordersmith.sources.tables import read_table
 
 
@@ -29,3 +30,16 @@ def test_header_conflicts_need_no_copies_of_the_lines(spark):
     found = conflicting_order_headers(lines)
     assert [tuple(r) for r in found.collect()] == [("f", "1", 3, 2, 1, 2, 7)]
     assert "Expand" not in executed(found)
+
+
+def test_a_busy_day_is_stored_in_several_files_by_tasks_of_bounded_size(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 20)
+    lines = read_table(spark, f"{data_dir}/sf0.001", "order_lines")
+    tables.store_by_day(lines, f"{scratch}/lines_by_day")
+    stored = spark.read.schema(lines.schema).parquet(f"{scratch}/lines_by_day")
+    assert sorted(stored.collect(), key=str) == sorted(lines.collect(), key=str)
+    # A file's name begins with the number of the task that wrote it.
+    files = stored.groupBy(F.input_file_name().alias("file")).count().collect()
+    assert max(row["count"] for row in files) <= 20
+    assert len({row["file"].rsplit("/", 1)[1].split("-")[1] for row in files}) > lines.count() // 1000
