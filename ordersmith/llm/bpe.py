@@ -8,16 +8,18 @@ The encoding of a prefix is settled by its last token alone: that token, and
 the last token of what stands before it, must be neighbours that no merge
 would join or break. So the last tokens of all prefixes, one after another,
 hold every encoding. Words that begin alike share these states: the distinct
-words of many texts go into a trie, and a depth-first walk works out each
-shared prefix once.
+words of many texts, in order, are a depth-first walk of their trie, which works
+out each shared prefix once. At each letter, only the tokens that end there are
+tried. They follow from the longest end of the prefix that begins a token.
 """
 
 from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -25,17 +27,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words longer than this are walked alone, not put into the trie.
-LONG_WORD = 200
-# Characters of text whose words share one trie, and encoded words kept for
-# later texts of the same task.
+# Characters of text whose words share one trie, and of the encoded pieces of
+# text that are kept for later texts of the same task.
 TRIE_CHARS = 2_000_000
-KEPT_WORDS = 400_000
+KEPT_CHARS = 8_000_000
 KNOWN_PAIRS = 500_000
-_END = ""
 # Latin, Greek, Cyrillic, Armenian, common punctuation, kana, Han and Hangul:
-# characters that every version of Unicode puts into the same classes.
-SETTLED = regex.compile(r"[\x00-\u0530\u1e00-\u1eff\u2010-\u2029\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*+")
+# characters that every version of Unicode puts into the same classes. Four
+# control characters are left out, as Python alone takes them for spaces.
+SETTLED = regex.compile(r"[\x00-\x1b\x20-\u0530\u1e00-\u1eff\u2010-\u2029\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*+")
 
 
 def _byte_letters() -> list[str]:
@@ -46,6 +46,22 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
+class Ending:
+    """The end of a prefix, as far back as it begins some token."""
+
+    __slots__ = ("text", "tokens", "last_tokens", "after")
+
+    def __init__(self, text: str, ids: dict[str, int], suffix: str):
+        self.text = text
+        # The tokens that end here, longest first, with their lengths: those
+        # within a word, and those at its end.
+        ends = [text[start:] for start in range(len(text))]
+        self.tokens = [(end, len(end)) for end in ends if end in ids]
+        self.last_tokens = [(end + suffix, len(end)) for end in ends if end + suffix in ids]
+        # The ending that each next letter leads to.
+        self.after: dict[str, Ending] = {}
+
+
 class TokenStates:
     """Which tokens may stand side by side, from the ranks of the merges."""
 
@@ -57,10 +73,12 @@ class TokenStates:
         for place, (a, b) in enumerate(merges):
             self.ranks.setdefault(a, {})[b] = place
         self.edges: tuple[dict, dict] = ({}, {})
-        self.after: dict[str, dict[str, bool]] = {}
+        self.apart: dict[str, dict[str, bool]] = {}
         self.pairs = 0
         self.ids = {token: i for token, i in vocabulary.items() if self._stands(token)}
-        self.longest = max(len(token.removesuffix(suffix)) for token in self.ids)
+        stems = {token.removesuffix(suffix) for token in self.ids}
+        self.beginnings = {stem[:size] for stem in stems for size in range(len(stem) + 1)}
+        self.endings = {"": Ending("", self.ids, suffix)}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The tokens that stand at one end of ``token`` while it is built,
@@ -96,73 +114,66 @@ class TokenStates:
         left, right = self.parts[token]
         return not self._joined(left, right, self.ranks[left][right]) and self._stands(left) and self._stands(right)
 
-    def last_token(self, path: str, before: list[str], end: str = "", cut: bool = False) -> str:
-        """The last token of ``path`` (with ``end`` after it), given the last
-        token of each shorter prefix. ``cut``: more text stands before it."""
-        size = len(path)
-        for start in range(max(int(cut), size - self.longest), size):
-            token = path[start:] + end
-            if token in self.ids:
-                if start == 0:
-                    return token
-                left = before[start - 1]
-                after = self.after.get(left)
-                if after is None:
-                    after = self.after[left] = {}
-                apart = after.get(token)
-                if apart is None:
-                    apart = after[token] = not self._joined(left, token)
-                    self.pairs += 1
-                if apart:
-                    return token
-        raise ValueError(f"the vocabulary has no token that ends {path!r}")
-
-    def tokens(self, path: str, last: str, before: list[str]) -> list[str]:
-        """All tokens of a word, read back from its last one."""
-        found, at = [last], len(path) - len(last.removesuffix(self.suffix))
-        while at:
-            found.append(before[at - 1])
-            at -= len(found[-1])
-        return found[::-1]
-
-    def _long_word(self, word: str) -> list[str]:
-        """The tokens of one word, looking no further back than a token is long."""
-        before: list[str] = []
-        for size in range(1, len(word) + 1):
-            start = max(0, size - self.longest - 1)
-            end = self.suffix if size == len(word) else ""
-            before.append(self.last_token(word[start:size], before[start:], end, start > 0))
-        return self.tokens(word, before[-1], before)
-
-    def encode(self, words: set[str]) -> dict[str, list[str]]:
-        """The tokens of every word (in byte letters)."""
+    def _next(self, ending: Ending, letter: str) -> Ending:
+        """The ending after one more letter."""
+        text = ending.text + letter
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.endings:
+            self.endings[text] = Ending(text, self.ids, self.suffix)
+        ending.after[letter] = self.endings[text]
+        return self.endings[text]
+
+    def _last_token(self, tokens: list[tuple[str, int]], before: list[str], size: int) -> str:
+        """The last token of a prefix of ``size`` letters, one of ``tokens``,
+        given the last token of each shorter prefix."""
+        for token, length in tokens:
+            if length == size:
+                return token
+            left = before[size - length - 1]
+            known = self.apart.get(left)
+            if known is None:
+                known = self.apart[left] = {}
+            apart = known.get(token)
+            if apart is None:
+                apart = known[token] = not self._joined(left, token)
+                self.pairs += 1
+            if apart:
+                return token
+        raise ValueError("the vocabulary has no token for a letter")
+
+    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """The token ids of every word (in byte letters)."""
         if self.pairs > KNOWN_PAIRS:
-            self.after.clear()
+            self.apart.clear()
             self.pairs = 0
-        trie: dict = {}
         encoded = {}
-        for word in words:
-            if len(word) > LONG_WORD:
-                encoded[word] = self._long_word(word)
-                continue
-            node = trie
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[_END] = word
-        # Each node is left before the next of its level, so one list holds
-        # the last tokens along the path.
-        before: list[str] = []
-        stack = [("", trie)]
-        while stack:
-            path, node = stack.pop()
-            if _END in node:
-                encoded[path] = self.tokens(path, self.last_token(path, before, self.suffix), before)
-                if len(node) == 1:
-                    continue
-            if path:
-                del before[len(path) - 1 :]
-                before.append(self.last_token(path, before))
-            stack += [(path + letter, below) for letter, below in node.items() if letter]
+        # Of the prefixes of the word before: their endings, from the empty one
+        # on, and the last tokens of all but the empty one.
+        endings, before, previous = [self.endings[""]], [], ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(word[:-1], previous[:-1]):
+                if a != b:
+                    break
+                shared += 1
+            del endings[shared + 1 :], before[shared:]
+            ending = endings[-1]
+            for size in range(shared + 1, len(word)):
+                letter = word[size - 1]
+                ending = ending.after.get(letter) or self._next(ending, letter)
+                endings.append(ending)
+                before.append(self._last_token(ending.tokens, before, size))
+            ending = ending.after.get(word[-1]) or self._next(ending, word[-1])
+            last = self._last_token(ending.last_tokens, before, len(word))
+            # All tokens are read back from the last one.
+            found, at = [self.ids[last]], len(word) - len(last) + len(self.suffix)
+            while at:
+                token = before[at - 1]
+                found.append(self.ids[token])
+                at -= len(token)
+            encoded[word] = found[::-1]
+            previous = word
         return encoded
 
 
@@ -181,39 +192,46 @@ class Tokenizer:
         self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
         self.bytes = {ord(letter): b for b, letter in self.letters.items()}
         self.library = tokenizers.Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known, self.known_chars = self._special_pieces(), 0
+
+    def _special_pieces(self) -> dict[str | tuple[str], list[int]]:
+        return {(token,): [i] for token, i in self.special.items()}
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text, its special tokens among them as they are."""
+    def split(self, text: str) -> list[str | tuple[str]]:
+        """The pieces of a text between spaces, each of one or more words. Single
+        words that need no more splitting, and special tokens, are tuples."""
         found = []
         for part in self.special_split.split(text) if "<|" in text else (text,):
             if part in self.special:
-                found.append(part)
-            elif not part.isascii() and not SETTLED.fullmatch(part):
+                found.append((part,))
+            elif not SETTLED.fullmatch(part):
                 # Which of these are letters depends on the library's version.
                 plain = self.library.normalizer.normalize_str(part)
-                found += [word.translate(self.bytes).encode("latin-1").decode()
+                found += [(word.translate(self.bytes).encode("latin-1").decode(),)
                           for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
-            elif part:
+            else:
                 # Every sigma becomes the same letter, wherever it stands.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += self.words.findall(plain)
+                found += plain.split()
         return found
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
-        split = [self.split(text) for text in texts]
-        new = {word for words in split for word in words if word not in self.known} - self.special.keys()
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = {word for words in split for word in words} - self.special.keys()
-        by_letters = {word: word.encode().decode("latin-1").translate(self.letters) for word in new}
-        encoded = self.states.encode(set(by_letters.values()))
-        ids = self.states.ids
-        self.known.update((word, tuple([ids[t] for t in encoded[letters]])) for word, letters in by_letters.items())
-        self.known.update((word, (i,)) for word, i in self.special.items())
+        if self.known_chars > KEPT_CHARS:
+            self.known, self.known_chars = self._special_pieces(), 0
         known = self.known
-        return [[i for word in words for i in known[word]] for words in split]
+        split = [self.split(text) for text in texts]
+        words = {piece: piece if isinstance(piece, tuple) else (piece,) if piece.isalpha() else self.words.findall(piece)
+                 for piece in set(chain.from_iterable(split)).difference(known)}
+        by_letters = {word: word.encode().decode("latin-1").translate(self.letters)
+                      for word in set(chain.from_iterable(words.values())).difference(known)}
+        self.known_chars += sum(map(len, chain(words, by_letters)))
+        encoded = self.states.encode(by_letters.values())
+        # A word is a piece too, and texts of other pieces have it again.
+        known.update((word, encoded[letters]) for word, letters in by_letters.items())
+        known.update((piece, known[found[0]] if len(found) == 1 else [i for word in found for i in known[word]])
+                     for piece, found in words.items())
+        return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in split]
 
 
 @lru_cache(maxsize=1)
@@ -233,7 +251,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Record
                 names = tokenizer.names
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start : place + 1], pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([" ".join([names[i] for i in row]) for row in ids], pa.string())],
+                     pa.array([" ".join(map(names.__getitem__, row)) for row in ids], pa.string())],
                     ["doc_id", "ids", "decoded"])
                 start, texts, chars = place + 1, [], 0
 
